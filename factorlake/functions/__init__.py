@@ -1,3 +1 @@
-"""Column expressions used across the jobs."""
-
-from .scalars import *  # noqa: F401,F403
+"""Column expressions used across the jobs (see :mod:`factorlake.functions.scalars`)."""

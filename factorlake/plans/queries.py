@@ -431,3 +431,51 @@ def cheapest_small_caps(spark: SparkSession, root: str) -> DataFrame:
     """Which 20 small caps are cheapest in the newest snapshot: its top targets by total rank."""
     latest = Inputs(spark, root).listings.agg(F.max("snapshot_id").alias("snapshot_id"))
     return Strategy(spark, root).targets.join(latest, "snapshot_id", "left_semi")
+
+
+# --- streams ---------------------------------------------------------------
+
+def _stream_job(spark: SparkSession, root: str):
+    from ..streaming.jobs import StreamJob
+
+    return StreamJob(spark, root)
+
+
+def stream_statement_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored pages and keep the latest fetch's figures per snapshot and code."""
+    from ..streaming import jobs as streams
+
+    return streams.stream_statement_pages(_stream_job(spark, root))
+
+
+def stream_quote_replies(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+
+    return streams.stream_quote_replies(_stream_job(spark, root))
+
+
+def stream_account_replies(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+
+    return streams.stream_account_replies(_stream_job(spark, root))
+
+
+def stream_listing_universe(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+
+    return streams.stream_listing_universe(_stream_job(spark, root))
+
+
+def stream_position_rows(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+
+    return streams.stream_position_rows(_stream_job(spark, root))
+
+
+def stream_trade_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Rank in batch, store the rankings, then stream replies, lines and quotes into plans."""
+    from ..streaming import jobs as streams
+
+    job = _stream_job(spark, root)
+    job.wh.replace(Strategy(spark, root).rankings, RANKINGS)
+    return streams.stream_trade_plans(job, job.wh.read(RANKINGS))

@@ -755,6 +755,14 @@ FROM pa a JOIN pb b USING (snapshot_id, code)
 WHERE a.eps <> b.eps OR a.bps <> b.bps OR a.cfps <> b.cfps OR a.sps <> b.sps OR a.status <> b.status"""
 )
 
+STREAM_STATEMENT_PAGES = (
+    "WITH " + LATEST_PAGES + "," + page_figures_cte("lp", "psf")
+    + """
+SELECT snapshot_id, code, fetched_at, eps, bps, cfps, sps, status,
+       (eps = 0 OR bps = 0 OR cfps = 0 OR sps = 0) AS incomplete
+FROM psf"""
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement of its result."""
