@@ -45,7 +45,7 @@ def distinct_fetches(pages: DataFrame) -> DataFrame:
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """The latest fetch per snapshot and code, with the number of distinct fetches stored.
+    """The latest fetch per snapshot and code, with its page.
 
     ``max_by`` is a partial aggregate: each task keeps only its newest page per
     key before the shuffle, so refetches and stored copies do not all travel.
@@ -53,7 +53,17 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return pages.groupBy("snapshot_id", "code").agg(
         F.max("fetched_at").alias("fetched_at"),
         F.max_by("html", F.struct("fetched_at", "html")).alias("html"),
-        F.count_distinct("fetched_at").alias("fetches"),
+    )
+
+
+def fetch_counts(pages: DataFrame) -> DataFrame:
+    """Number of distinct fetches stored per snapshot and code, from the key columns only.
+
+    Kept apart from :func:`latest_fetches` so that counting distinct fetch
+    times never adds a shuffle that carries the pages themselves.
+    """
+    return pages.groupBy("snapshot_id", "code").agg(
+        F.count_distinct("fetched_at").alias("fetches")
     )
 
 
@@ -154,7 +164,7 @@ def classify_statement_pages(pages: DataFrame) -> DataFrame:
 def per_share_figures(pages: DataFrame) -> DataFrame:
     """Figures and status of the latest fetch of every stored (snapshot, code)."""
     figures = page_figures(read_statement_tables(latest_fetches(pages)))
-    return figures.select(
+    return figures.join(fetch_counts(pages), ["snapshot_id", "code"]).select(
         "snapshot_id", "code", "fetched_at", "fetches", *FIGURES, "status", "incomplete"
     )
 

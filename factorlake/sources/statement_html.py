@@ -38,6 +38,8 @@ _VOID = {
 
 
 def _span(value: str | None) -> int:
+    if value is None:
+        return 1
     try:
         n = int(str(value).strip())
     except (TypeError, ValueError):
@@ -85,10 +87,11 @@ class _TableCollector(HTMLParser):
 
     # -- parser callbacks --------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        attrs = dict(attrs)
-        hidden = bool(_HIDDEN.search(attrs.get("style") or ""))
         if tag in _VOID:
             return
+        attrs = dict(attrs)
+        style = attrs.get("style")
+        hidden = style is not None and _HIDDEN.search(style) is not None
         self._open_tags.append((tag, hidden))
         if hidden:
             self._hidden_depth += 1
