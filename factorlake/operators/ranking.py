@@ -169,3 +169,36 @@ def approx_ratio_quantiles(ratios: DataFrame, accuracy: int = 10000) -> DataFram
         "snapshot_id", "factor", "count",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"),
     )
+
+
+FACTOR_PAIRS = [(a, b) for i, a in enumerate(FACTORS) for b in FACTORS[i + 1:]]
+
+
+def factor_rank_correlation(rankings: DataFrame) -> DataFrame:
+    """Per snapshot and factor pair: Spearman correlation over the stocks ranked on all four.
+
+    Each ratio is re-ranked (average rank) among the ranked stocks only, then
+    the Pearson correlation of the two rank columns is taken. ``corr`` is a
+    partial aggregate, so the six pairs cost one window pass and one small
+    shuffle. Null where fewer than two stocks or a constant rank column.
+    """
+    reranked = rankings.select(
+        "snapshot_id", *[average_rank(fac, ["snapshot_id"]).alias(f"r_{fac}") for fac in FACTORS]
+    )
+    pairs = F.explode(
+        F.array(*[
+            F.struct(
+                F.lit(a).alias("factor_a"), F.lit(b).alias("factor_b"),
+                F.col(f"r_{a}").alias("ra"), F.col(f"r_{b}").alias("rb"),
+            )
+            for a, b in FACTOR_PAIRS
+        ])
+    ).alias("p")
+    long = reranked.select("snapshot_id", pairs).select("snapshot_id", "p.*")
+    out = long.groupBy("snapshot_id", "factor_a", "factor_b").agg(
+        F.count("*").alias("stocks"), F.corr("ra", "rb").alias("_c")
+    )
+    return out.select(
+        "snapshot_id", "factor_a", "factor_b", "stocks",
+        F.when((F.col("stocks") >= 2) & ~F.isnan("_c"), F.col("_c")).alias("correlation"),
+    )

@@ -168,6 +168,11 @@ def top_targets(spark: SparkSession, root: str) -> DataFrame:
     return Strategy(spark, root).targets
 
 
+def factor_rank_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How much the four value factors agree: per snapshot, Spearman correlation of each pair."""
+    return ranking.factor_rank_correlation(Strategy(spark, root).rankings)
+
+
 def target_turnover(spark: SparkSession, root: str) -> DataFrame:
     s = Strategy(spark, root)
     return ranking.target_turnover(s.targets, s.rankings)

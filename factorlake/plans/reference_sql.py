@@ -511,6 +511,34 @@ tops AS (
 RANKED = FUNDAMENTALS + _ratios("real") + RANK_STEPS
 RANKED_TRUNCATED = FUNDAMENTALS + _ratios("truncate") + RANK_STEPS
 
+# The newest listing snapshot's top targets.
+CHEAPEST_SMALL_CAPS = RANKED + """
+SELECT * FROM tops WHERE snapshot_id = (SELECT max(snapshot_id) FROM listings)"""
+
+# Spearman correlation of each factor pair over the stocks ranked on all four.
+FACTOR_RANK_CORRELATION = RANKED + """,
+rr AS (
+  SELECT snapshot_id,
+         (rank() OVER (PARTITION BY snapshot_id ORDER BY per)
+          + count(*) OVER (PARTITION BY snapshot_id ORDER BY per)) / 2 AS r_per,
+         (rank() OVER (PARTITION BY snapshot_id ORDER BY pbr)
+          + count(*) OVER (PARTITION BY snapshot_id ORDER BY pbr)) / 2 AS r_pbr,
+         (rank() OVER (PARTITION BY snapshot_id ORDER BY pcr)
+          + count(*) OVER (PARTITION BY snapshot_id ORDER BY pcr)) / 2 AS r_pcr,
+         (rank() OVER (PARTITION BY snapshot_id ORDER BY psr)
+          + count(*) OVER (PARTITION BY snapshot_id ORDER BY psr)) / 2 AS r_psr
+  FROM ranked),
+pairs AS (
+  SELECT snapshot_id, 'per' AS factor_a, 'pbr' AS factor_b, r_per AS ra, r_pbr AS rb FROM rr
+  UNION ALL SELECT snapshot_id, 'per', 'pcr', r_per, r_pcr FROM rr
+  UNION ALL SELECT snapshot_id, 'per', 'psr', r_per, r_psr FROM rr
+  UNION ALL SELECT snapshot_id, 'pbr', 'pcr', r_pbr, r_pcr FROM rr
+  UNION ALL SELECT snapshot_id, 'pbr', 'psr', r_pbr, r_psr FROM rr
+  UNION ALL SELECT snapshot_id, 'pcr', 'psr', r_pcr, r_psr FROM rr)
+SELECT snapshot_id, factor_a, factor_b, count(*) AS stocks,
+       CASE WHEN count(*) >= 2 AND NOT isnan(corr(ra, rb)) THEN corr(ra, rb) END AS correlation
+FROM pairs GROUP BY ALL"""
+
 VALUE_RATIOS = FUNDAMENTALS + _ratios("real") + "\nSELECT * FROM ratios"
 VALUE_RATIOS_TRUNCATED = FUNDAMENTALS + _ratios("truncate") + "\nSELECT * FROM ratios"
 RANK_STOCKS = RANKED + "\nSELECT * FROM ranked"
@@ -768,6 +796,8 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement of its result."""
     return {
         "build_universe": BUILD_UNIVERSE,
+        "cheapest_small_caps": CHEAPEST_SMALL_CAPS,
+        "factor_rank_correlation": FACTOR_RANK_CORRELATION,
         "eligible_listing": ELIGIBLE_LISTING,
         "universe_size": UNIVERSE_SIZE,
         "scan_snapshot": SCAN_SNAPSHOT,
