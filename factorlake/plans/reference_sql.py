@@ -539,6 +539,27 @@ SELECT snapshot_id, factor_a, factor_b, count(*) AS stocks,
        CASE WHEN count(*) >= 2 AND NOT isnan(corr(ra, rb)) THEN corr(ra, rb) END AS correlation
 FROM pairs GROUP BY ALL"""
 
+# Universe size and ranked count per snapshot for the fractions 0.1, 0.2 and 0.3 (exact decimals).
+SCREEN_PARAMETER_SWEEP = "WITH " + ELIGIBLE + "," + LATEST_PAGES + "," + page_figures_cte("lp", "psf") + """,
+fr AS (SELECT f FROM (VALUES (0.1), (0.2), (0.3)) t(f)),
+cut AS (
+  SELECT e.snapshot_id, fr.f, e.close_price AS price,
+         coalesce(p.eps, 0) AS eps, coalesce(p.bps, 0) AS bps, coalesce(p.cfps, 0) AS cfps,
+         coalesce(p.sps, 0) AS sps
+  FROM el e CROSS JOIN fr LEFT JOIN psf p USING (snapshot_id, code)
+  WHERE e.position <= floor(e.n * fr.f)
+),
+cnt AS (
+  SELECT snapshot_id, f, count(*) FILTER (
+    WHERE eps <> 0 AND price / eps > 0 AND bps <> 0 AND price / bps > 0
+      AND cfps <> 0 AND price / cfps > 0 AND sps <> 0 AND price / sps > 0) AS ranked
+  FROM cut GROUP BY ALL
+)
+SELECT g.snapshot_id, CAST(fr.f AS DOUBLE) AS fraction, least(floor(g.n * fr.f) + 1, g.n)::BIGINT AS universe,
+       coalesce(c.ranked, 0)::BIGINT AS ranked
+FROM (SELECT DISTINCT snapshot_id, n FROM el) g CROSS JOIN fr
+LEFT JOIN cnt c ON c.snapshot_id = g.snapshot_id AND c.f = fr.f"""
+
 VALUE_RATIOS = FUNDAMENTALS + _ratios("real") + "\nSELECT * FROM ratios"
 VALUE_RATIOS_TRUNCATED = FUNDAMENTALS + _ratios("truncate") + "\nSELECT * FROM ratios"
 RANK_STOCKS = RANKED + "\nSELECT * FROM ranked"
@@ -796,6 +817,7 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement of its result."""
     return {
         "build_universe": BUILD_UNIVERSE,
+        "screen_parameter_sweep": SCREEN_PARAMETER_SWEEP,
         "cheapest_small_caps": CHEAPEST_SMALL_CAPS,
         "factor_rank_correlation": FACTOR_RANK_CORRELATION,
         "eligible_listing": ELIGIBLE_LISTING,
