@@ -102,10 +102,15 @@ def latest_run_only(df: DataFrame, listings: DataFrame) -> DataFrame:
     return df.join(F.broadcast(latest), "snapshot_id", "left_semi")
 
 
-def exit_orders(plan: DataFrame, targets: DataFrame) -> DataFrame:
-    """Plan rows that sell a holding outside the targets in full."""
-    exits = plan.join(
-        F.broadcast(targets.select("snapshot_id", "code")), ["snapshot_id", "code"], "left_anti"
+def exit_orders(plan: DataFrame, targets: DataFrame, target_rows: int | None = None) -> DataFrame:
+    """Plan rows that sell a holding outside the targets in full.
+
+    ``target_rows`` is the checked size of ``targets``; under the broadcast
+    limit the plan is not shuffled, above it the anti-join shuffles on
+    (snapshot, code) and AQE splits a widely held code.
+    """
+    exits = join_small(
+        plan, targets.select("snapshot_id", "code"), ["snapshot_id", "code"], "left_anti", target_rows
     )
     return exits.select("snapshot_id", "account_id", "code", "name", "price", "held_qty", "sell_qty")
 
@@ -114,7 +119,7 @@ def halted_targets(targets: DataFrame, quotes: DataFrame, holdings: DataFrame, q
     """Targets at quoted runs that cannot trade: zero, unparsable or missing quote, with holders."""
     q = quotes.select("snapshot_id", "code", "price", F.lit(True).alias("quoted"))
     t = targets.select("snapshot_id", "code", "name").join(
-        F.broadcast(quote_runs), "snapshot_id", "left_semi"
+        quote_runs, "snapshot_id", "left_semi"
     ).join(q, ["snapshot_id", "code"], "left")
     reason = (
         F.when(F.col("quoted").isNull(), F.lit("no_quote"))
@@ -123,7 +128,7 @@ def halted_targets(targets: DataFrame, quotes: DataFrame, holdings: DataFrame, q
     )
     halted = t.select("snapshot_id", "code", "name", reason.alias("reason")).where(F.col("reason").isNotNull())
     holders = (
-        holdings.join(F.broadcast(halted.select("snapshot_id", "code")), ["snapshot_id", "code"], "left_semi")
+        holdings.join(halted.select("snapshot_id", "code"), ["snapshot_id", "code"], "left_semi")
         .groupBy("snapshot_id", "code")
         .agg(F.count("*").alias("holders"))
     )
@@ -144,11 +149,14 @@ def order_totals_by_code(plan: DataFrame) -> DataFrame:
     )
 
 
-def plan_cash_use(plan: DataFrame, balances: DataFrame, targets: DataFrame) -> DataFrame:
+def plan_cash_use(
+    plan: DataFrame, balances: DataFrame, targets: DataFrame, target_rows: int | None = None
+) -> DataFrame:
     """Per valid account at a ranked run: cost of buys, proceeds of sells and cash left."""
     runs = targets.select("snapshot_id").distinct()
-    valid = balances.where("valid").select("snapshot_id", "account_id", "deposit").join(
-        F.broadcast(runs), "snapshot_id", "left_semi"
+    valid = join_small(
+        balances.where("valid").select("snapshot_id", "account_id", "deposit"),
+        runs, ["snapshot_id"], "left_semi", target_rows, salt_on="account_id",
     )
     sums = plan.groupBy("snapshot_id", "account_id").agg(
         F.sum(F.col("buy_qty") * F.col("price")).cast("bigint").alias("buy_cost"),
@@ -162,12 +170,14 @@ def plan_cash_use(plan: DataFrame, balances: DataFrame, targets: DataFrame) -> D
     ).withColumn("cash_after", F.col("deposit") - F.col("buy_cost") + F.col("sell_proceeds"))
 
 
-def plan_summary_by_snapshot(plan: DataFrame, targets: DataFrame) -> DataFrame:
+def plan_summary_by_snapshot(plan: DataFrame, targets: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Per run: accounts, plan rows, target and exit rows, and values bought and sold."""
-    marked = plan.join(
-        F.broadcast(targets.select("snapshot_id", "code").withColumn("is_target", F.lit(True))),
+    marked = join_small(
+        plan,
+        targets.select("snapshot_id", "code").withColumn("is_target", F.lit(True)),
         ["snapshot_id", "code"],
         "left",
+        target_rows,
     )
     return marked.groupBy("snapshot_id").agg(
         F.count_distinct("account_id").alias("accounts"),

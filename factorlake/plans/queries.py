@@ -345,7 +345,7 @@ def _every_run(spark: SparkSession, root: str):
 
 def exit_orders(spark: SparkSession, root: str) -> DataFrame:
     s, targets, plan = _every_run(spark, root)
-    return rebalance.exit_orders(plan, targets)
+    return rebalance.exit_orders(plan, targets, s.quoted_targets[1])
 
 
 def halted_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -362,12 +362,12 @@ def order_totals_by_code(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_cash_use(spark: SparkSession, root: str) -> DataFrame:
     s, targets, plan = _every_run(spark, root)
-    return rebalance.plan_cash_use(plan, s.balances, targets)
+    return rebalance.plan_cash_use(plan, s.balances, targets, s.quoted_targets[1])
 
 
 def plan_summary_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    _, targets, plan = _every_run(spark, root)
-    return rebalance.plan_summary_by_snapshot(plan, targets)
+    s, targets, plan = _every_run(spark, root)
+    return rebalance.plan_summary_by_snapshot(plan, targets, s.quoted_targets[1])
 
 
 def quote_vs_close_gap(spark: SparkSession, root: str) -> DataFrame:
