@@ -49,10 +49,13 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
     ``max_by`` is a partial aggregate: each task keeps only its newest page per
     key before the shuffle, so refetches and stored copies do not all travel.
+    It orders by the fetch time alone: rows equal in (snapshot, code, fetch
+    time) are stored copies of one page, so any of them is the same page, and
+    the page text crosses the shuffle once rather than also as a sort key.
     """
     return pages.groupBy("snapshot_id", "code").agg(
         F.max("fetched_at").alias("fetched_at"),
-        F.max_by("html", F.struct("fetched_at", "html")).alias("html"),
+        F.max_by("html", "fetched_at").alias("html"),
     )
 
 
