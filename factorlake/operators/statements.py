@@ -204,13 +204,25 @@ def enrich_universe(universe: DataFrame, fundamentals: DataFrame) -> DataFrame:
 
 
 def page_refetch_changes(pages: DataFrame) -> DataFrame:
-    """Stocks refetched within a snapshot whose figures or status changed from first to last fetch."""
-    keyed = pages.groupBy("snapshot_id", "code").agg(
+    """Stocks refetched within a snapshot whose figures or status changed from first to last fetch.
+
+    The refetched keys are found from the key columns alone; only the first
+    and last fetch of those keys carry their pages into the pairing, so pages
+    fetched once (most of them) never cross a shuffle. Stored copies of one
+    fetch are identical, so ordering by fetch time alone is enough.
+    """
+    keys = ["snapshot_id", "code"]
+    times = pages.groupBy(*keys).agg(
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.min_by("html", F.struct("fetched_at", "html")).alias("first_html"),
-        F.max_by("html", F.struct("fetched_at", "html")).alias("last_html"),
     ).where(F.col("first_fetched_at") < F.col("last_fetched_at"))
+    ends = pages.select(*keys, "fetched_at", "html").join(times, keys).where(
+        (F.col("fetched_at") == F.col("first_fetched_at")) | (F.col("fetched_at") == F.col("last_fetched_at"))
+    )
+    keyed = ends.groupBy(*keys, "first_fetched_at", "last_fetched_at").agg(
+        F.min_by("html", "fetched_at").alias("first_html"),
+        F.max_by("html", "fetched_at").alias("last_html"),
+    )
     both = keyed.select(
         "snapshot_id", "code", "first_fetched_at", "last_fetched_at",
         F.array(
