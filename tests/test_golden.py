@@ -146,3 +146,39 @@ def test_scalars(spark):
         scalars.average_rank("v", []).alias("r")
     )
     assert sorted(r.r for r in ranks.collect()) == [1, 2.5, 2.5, 5, 5, 5]
+
+
+def test_plan_edge_cases(spark):
+    """Negative equity gets quota 0, a bad balance is left out, a name with an apostrophe survives."""
+    rankings = rank_stocks(_enriched(spark), "real").withColumn(
+        "name", F.when(F.col("code") == "000003", F.lit("O'Neil Holdings")).otherwise(F.col("name"))
+    )
+    quotes = accounts.load_quotes(spark.createDataFrame(
+        [("s1", c, T0, "x", "1000") for c in ("000001", "000002", "000003", "000006")], schemas.QUOTE_REPLIES
+    ))
+    replies = spark.createDataFrame(
+        [(1, "s1", "neg", T0, "-" + "5000".zfill(14), "1000".zfill(15), "0000"),
+         (2, "s1", "bad", T0, "N/A", "1000".zfill(15), "0000")],
+        schemas.ACCOUNT_REPLIES,
+    )
+    lines = spark.createDataFrame([], schemas.POSITION_ROWS)
+    targets = rebalance.quoted_targets(rankings, quotes, n=4)
+    plan = rebalance.plan_rebalance(
+        targets, accounts.load_holdings(replies, lines), accounts.load_balances(replies, n=4)
+    ).collect()
+    assert {r.account_id for r in plan} == {"neg"}
+    assert all(r.quota == 0 and r.target_qty == 0 and r.buy_qty == 0 for r in plan)
+    assert "O'Neil Holdings" in {r.name for r in plan}
+    # A snapshot without ranked stocks gets no plan rows at all.
+    empty = rebalance.quoted_targets(rankings.where("false"), quotes, n=4)
+    assert rebalance.plan_rebalance(
+        empty, accounts.load_holdings(replies, lines), accounts.load_balances(replies, n=4)
+    ).count() == 0
+
+
+def test_rankings_of_a_snapshot_ignore_other_snapshots(spark):
+    one = _enriched(spark)
+    other = one.withColumn("snapshot_id", F.lit("s2")).withColumn("eps", F.col("eps") * 3 + 7)
+    alone = sorted(map(tuple, rank_stocks(one).collect()))
+    together = sorted(map(tuple, rank_stocks(one.unionByName(other)).where("snapshot_id = 's1'").collect()))
+    assert alone == together
