@@ -16,9 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from .text import column_bytes, slices
 
+ADDED = (StructField("lang_pred", StringType()), StructField("score", DoubleType()))
+
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -169,21 +172,22 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
 
 
 def identify(documents: DataFrame, net: Network) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every document, from its whole text.
+    """Add ``lang_pred`` and ``score`` to every document, from its whole text.
 
     ``score`` is the probability of the predicted language. A text that is null or
     has no letter is ``und`` with score 0, and so is every text if the network was
-    given no labelled rows. Other columns are not read.
+    given no labelled rows. Columns named like an added one are replaced; all others
+    pass through.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             languages, scores = predict(net, batch.column("text"))
-            columns = [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+            columns = [*batch.columns, pa.array(languages, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    texts = documents.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
+    return texts.mapInArrow(run, StructType([*texts.schema, *ADDED]))
 
 
 def held_out(key: str = "doc_id") -> F.Column:
@@ -194,5 +198,5 @@ def held_out(key: str = "doc_id") -> F.Column:
 def language_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, and whether the document was kept from training."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    found = identify(documents, learn(documents.where(~held_out())))
+    found = identify(documents.select("doc_id", "text"), learn(documents.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
