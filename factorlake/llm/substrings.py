@@ -15,14 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ensure_checkpoint_dir
-from .text import column_bytes, find_words, hash_words, mix, single_spaced, slices, word_runs
+from .text import SLICE_BYTES, column_bytes, find_words, hash_words, mix, single_spaced, slices, word_runs
 
 # Words in the runs that minimisers are taken from.
-RUN = 8
+RUN = 6
 
 # Super-k-mers of a bucket that are sorted together; fuller buckets are split by document.
 BUCKET_ROWS = 1000
@@ -69,6 +70,26 @@ def _read(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts, ends, hash_words(data, starts, ends), first
 
 
+def compressed(texts: DataFrame) -> DataFrame:
+    """``(doc_id, packed)``: texts compressed one by one, as they are shuffled twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in slices(batches, "text"):
+            texts = batch.column("text").cast(pa.binary())
+            packed = pa.array([pack(text.as_py() or b"") for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "packed"])
+
+    return texts.mapInArrow(run, "doc_id long, packed binary")
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Small batches of compressed rows, with their texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in slices(batches, "packed", SLICE_BYTES // 3):
+        yield batch, pa.array([unpack(packed.as_py()) for packed in batch.column("packed")], pa.binary())
+
+
 def minimisers(texts: DataFrame, window: int) -> DataFrame:
     """``(doc_id, minimiser, again)`` for every super-k-mer, without its text."""
 
@@ -90,8 +111,8 @@ def packed(marked: DataFrame, window: int) -> DataFrame:
     """``(bucket, split, doc_id, start, words)`` for the super-k-mers of each row whose minimiser is in ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, starts, ends, hashes, first = _read(batch.column("text"))
+        for batch, texts in _opened(batches):
+            data, starts, ends, hashes, first = _read(texts)
             found = super_kmers(hashes, first, window)
             wanted = batch.column("wanted")
             values = wanted.flatten()
@@ -190,8 +211,8 @@ def cut_spans(marked: DataFrame, window: int) -> DataFrame:
     """``(doc_id, text, n_words, n_removed)``: texts without the words that their ``spans`` of windows cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = single_spaced(*column_bytes(batch.column("text")))
+        for batch, texts in _opened(batches):
+            data, offsets = single_spaced(*column_bytes(texts))
             starts, _, first = find_words(data, offsets)
             spans = batch.column("spans")
             row = np.repeat(np.arange(len(spans)), np.diff(spans.offsets.to_numpy()))
@@ -246,10 +267,11 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("minimiser", "parts")).alias("wanted"))
     )
-    spans = repeated_spans(packed(texts.join(wanted, "doc_id"), window), window)
+    small = compressed(texts)
+    spans = repeated_spans(packed(small.join(wanted, "doc_id"), window), window)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
-    marked = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
+    marked = small.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
     return cut_spans(marked, window)
 
 
