@@ -19,6 +19,9 @@ from .components import connected
 # Lines that may be entered under one key before it is compared block by block.
 CROWD = 64
 
+# Hash buckets that tell which lines' texts are worth fetching.
+ID_BUCKETS = 1 << 20
+
 
 def _segment(line: Column, length: Column, edits: int, number: int, shift: int) -> Column:
     """Key of the segment that a line of ``length`` characters would have at ``number``, read ``shift`` further on."""
@@ -44,7 +47,8 @@ def probe_keys(line: Column, edits: int) -> Column:
     for shorter in range(edits + 1):
         for number in range(edits + 1):
             for shift in range(-number, number + 1):
-                if abs(shift - shorter) <= edits - number:
+                # lines of one length look each other up, so one direction of a shift will do
+                if abs(shift - shorter) <= edits - number and (shorter or shift >= 0):
                     keys.append(_segment(line, F.length(line) - shorter, edits, number, shift))
     return F.array(*keys)
 
@@ -64,38 +68,45 @@ def letter_marks(line: Column) -> Column:
     return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
 
 
+def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(id, line)`` of the ``wanted`` ids, each once.
+
+    A bounded table of hash buckets keeps most other lines from being shuffled.
+    """
+    bucket = lambda column: F.pmod(F.col(column), F.lit(ID_BUCKETS)).alias("bucket")
+    likely = lines.select("*", bucket("id")).join(F.broadcast(wanted.select(bucket("id")).distinct()), "bucket", "left_semi")
+    return likely.join(wanted, "id", "left_semi").select("id", "line").distinct()
+
+
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``(a, b)`` ids of different lines at most ``edits`` edits apart.
 
-    Keys under which many lines are entered are compared block by block, with the
-    distance as part of the join, so that only true links come out of it.
+    Lines under one key are compared block by block where they are many. The letters
+    of two lines tell most false pairs apart; the distance is worked out once for
+    each pair that is left.
     """
     entered = lines.select("id", F.explode(segment_keys(F.col("line"), edits)).alias("key")).distinct()
     asked = lines.select(F.col("id").alias("other"), F.explode(probe_keys(F.col("line"), edits)).alias("key")).distinct()
-    crowded = entered.groupBy("key").count().where(F.col("count") > CROWD)
-    crowded = crowded.select("key", F.ceil(F.col("count") / CROWD).cast("int").alias("blocks")).checkpoint()
-    few = (
-        entered.join(crowded, "key", "left_anti")
-        .join(asked, "key")
-        .where("id <> other")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    block = F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
-    many = entered.join(crowded, "key").select("key", "id", block).checkpoint()
-    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    askers = asked.join(crowded, "key").select("key", "other", blocks).checkpoint()
-    wanted = few.select(F.col("a").alias("id")).union(few.select("b")).union(many.select("id")).union(askers.select("other"))
-    texts = lines.join(wanted.distinct(), "id", "left_semi").select("id", "line").distinct()
+    keys = entered.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("one"))
+    met = asked.join(keys, "key").where("n > 1 or one <> other")
+    met = met.select("key", "other", F.ceil(F.col("n") / CROWD).cast("int").alias("blocks")).checkpoint()
+    members = entered.join(met.select("key", "blocks").distinct(), "key")
+    members = members.select("key", "id", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")).checkpoint()
+    texts = texts_of(lines, members.select("id").union(met.select("other")).distinct().checkpoint())
     texts = texts.withColumn("marks", letter_marks(F.col("line"))).checkpoint()
-    others = texts.toDF("other", "other_line", "other_marks")
-    # the distance, which takes far longer, is only worked out where the letters allow it
+    askers = met.select("key", "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    marks = texts.select("id", "marks")
     alike = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2 * edits
-    near = F.when(alike, F.levenshtein("line", "other_line", edits) >= 0).otherwise(False)
-    pairs = few.select(F.col("a").alias("id"), F.col("b").alias("other")).join(texts, "id").join(others, "other").where(near)
-    met = many.join(texts, "id").join(askers.join(others, "other"), ["key", "block"]).where((F.col("id") != F.col("other")) & near)
-    return pairs.select("id", "other").union(met.select("id", "other")).toDF("a", "b")
+    pairs = (
+        members.join(marks, "id")
+        .join(askers.join(marks.toDF("other", "other_marks"), "other"), ["key", "block"])
+        .where((F.col("id") != F.col("other")) & alike)
+        .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
+        .distinct()
+    )
+    others = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
+    near = F.levenshtein("line", "other_line", edits) >= 0
+    return pairs.join(texts, "id").join(others, "other").where(near).select(F.col("id").alias("a"), F.col("other").alias("b"))
 
 
 def repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
