@@ -424,10 +424,10 @@ def rerun_snapshot(
     if snapshot_id is None:
         return spark.createDataFrame([], schemas.RANKINGS)
     s = Strategy(spark, root, snapshot=snapshot_id)
-    wh.write_snapshots(s.enriched, UNIVERSE_HISTORY)
-    wh.write_snapshots(s.fundamentals, "fundamentals")
-    wh.write_snapshots(s.rankings, "ranking_history", schemas.RANKINGS)
-    wh.write_snapshots(s.plan(), PLAN_HISTORY)
+    wh.write_snapshots(s.enriched, UNIVERSE_HISTORY, replaced=[snapshot_id])
+    wh.write_snapshots(s.fundamentals, "fundamentals", replaced=[snapshot_id])
+    wh.write_snapshots(s.rankings, "ranking_history", schemas.RANKINGS, replaced=[snapshot_id])
+    wh.write_snapshots(s.plan(), PLAN_HISTORY, replaced=[snapshot_id])
     only = F.col("snapshot_id") == F.lit(snapshot_id)
     return wh.read("ranking_history", schemas.RANKINGS).where(only)
 

@@ -4,11 +4,12 @@ Layout read: ``<folder>/snapshot_id=<stamp>/<any>.csv``, one or more files per
 snapshot. Columns may come in any order and files may carry extra columns, so
 columns are bound by header *name* per file, never by position:
 
-1. every file is read as untyped text columns ``_c0.._cN`` (the reader
-   splits files, so large listings spread over many tasks);
-2. each file's header line gives the position of every named column (one
-   small row per file);
-3. data lines pick their fields by those positions and are cast to types.
+1. every file is read as untyped text columns ``_c0.._cN``, as many as the widest
+   line has; a file is one exchange listing and is read by one task, so quoted
+   names may hold line breaks;
+2. each file's first record is its header, whatever names it holds, and gives the
+   position of every named column (one small row per file);
+3. the other records pick their fields by those positions and are cast to types.
 
 A file that lacks a required column fails the read with its path.
 """
@@ -43,7 +44,6 @@ OUTPUT_COLUMNS = [
 ]
 REQUIRED_HEADERS = [h for h, c, _ in HEADER_COLUMNS if c in OUTPUT_COLUMNS]
 
-DEFAULT_MAX_COLUMNS = 64
 DEFAULT_ENCODING = "EUC-KR"
 
 
@@ -51,35 +51,36 @@ def _raw_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
 
 
-def read_listing_csv(
-    spark: SparkSession,
-    folder: str,
-    encoding: str = DEFAULT_ENCODING,
-    max_columns: int = DEFAULT_MAX_COLUMNS,
-) -> DataFrame:
+def _widest(spark: SparkSession, folder: str) -> int:
+    """Most columns that any line of the files can have; a comma is the same byte in every supported charset."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
+    commas = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(",")))
+    return (lines.agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def read_listing_csv(spark: SparkSession, folder: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Typed listing rows of every CSV file under ``folder``, bound to columns by header name."""
     # Legacy charsets (EUC-KR among them) are accepted by the CSV reader only with this flag,
     # which must still be set when the job runs.
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    width = _widest(spark, folder)
     raw = (
-        spark.read.schema(_raw_schema(max_columns))
+        spark.read.schema(_raw_schema(width))
         .option("header", "false")
+        .option("multiLine", "true")
         .option("encoding", encoding)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .csv(folder)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-    is_header = F.coalesce(
-        F.col("_c0").isin(*[h for h, _, _ in HEADER_COLUMNS])
-        & F.array_contains(cells, REQUIRED_HEADERS[0]),
-        F.lit(False),
+        .select(F.col("_metadata.file_path").alias("_file"), F.array(*[f"_c{i}" for i in range(width)]).alias("_cells"))
     )
-    headers = raw.where(is_header).select(
+    cells = F.col("_cells")
+    first = raw.withColumn("_order", F.monotonically_increasing_id()).groupBy("_file")
+    headers = first.agg(F.min_by("_cells", "_order").alias("_cells")).select(
         "_file",
+        F.col("_cells").alias("_header"),
         *[
             F.array_position(cells, F.lit(h)).cast("int").alias(f"_pos_{c}")
             for h, c, _ in HEADER_COLUMNS
@@ -93,7 +94,7 @@ def read_listing_csv(
             "listing files miss required columns "
             f"({', '.join(REQUIRED_HEADERS)}): {', '.join(r[0] for r in missing)}"
         )
-    data = raw.where(~is_header).join(headers, "_file")
+    data = raw.join(headers, "_file").where("not _cells <=> _header")
     typed = {c: t for _, c, t in HEADER_COLUMNS}
     fields = [
         F.element_at(cells, F.col(f"_pos_{c}")).cast(typed[c]).alias(c)
@@ -128,6 +129,8 @@ def write_listing_csv(
         out.write.mode("overwrite")
         .partitionBy("snapshot_id")
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", encoding)
         .option("escape", '"')
         .csv(folder)

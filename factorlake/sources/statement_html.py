@@ -56,6 +56,10 @@ class _Table:
         self.rows: list[tuple[bool, list[tuple[bool, str, int, int]]]] = []
 
 
+# Elements whose end tag may be left out, by the start tags that end them.
+_CLOSED_BY = {"p": ("p",), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "tr": ("td", "th", "p", "tr")}
+
+
 class _TableCollector(HTMLParser):
     """Collects every table of a document, in document (start-tag) order."""
 
@@ -89,6 +93,8 @@ class _TableCollector(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             return
+        while self._open_tags and self._open_tags[-1][0] in _CLOSED_BY.get(tag, ()):
+            self._hidden_depth -= self._open_tags.pop()[1]
         attrs = dict(attrs)
         style = attrs.get("style")
         hidden = style is not None and _HIDDEN.search(style) is not None
@@ -228,8 +234,8 @@ def read_text_table(html: str, table_index: int = 3) -> tuple[int, list[list[str
     try:
         parser.feed(html)
         parser.close()
-    except Exception:  # a page the parser cannot read counts as one without tables
-        return 0, None
+    except (AssertionError, ValueError):  # markup that the parser gives up on; what it read before still counts
+        pass
     tables = [t for t in parser.tables if t.has_text]
     if len(tables) <= table_index:
         return len(tables), None

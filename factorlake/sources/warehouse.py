@@ -14,9 +14,11 @@ plan reads (callers write a result, then read it back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..config import ensure_checkpoint_dir
 
 UNIVERSE_HISTORY = "universe"
 FUNDAMENTALS = "fundamentals"
@@ -56,9 +58,21 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
-    def write_snapshots(self, df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
-        """Write rows partitioned by snapshot, replacing only the snapshots present in ``df``."""
+    def write_snapshots(
+        self, df: DataFrame, table: str, schema: T.StructType | None = None, replaced: list[str] | None = None
+    ) -> None:
+        """Write rows partitioned by snapshot, replacing the snapshots present in ``df`` and those in ``replaced``.
+
+        A ``replaced`` snapshot without new rows is left empty.
+        """
         schema = schema or TABLE_SCHEMAS[table]
+        if replaced and self.exists(table):
+            ensure_checkpoint_dir(self.spark)
+            df = df.checkpoint()
+            filled = {row[0] for row in df.where(F.col("snapshot_id").isin(replaced)).select("snapshot_id").distinct().collect()}
+            empty = self.spark.createDataFrame([], schema).drop("snapshot_id")
+            for snapshot in sorted(set(replaced) - filled):
+                empty.write.mode("overwrite").parquet(f"{self.path(table)}/snapshot_id={snapshot}")
         (
             df.select(*schemas.columns(schema))
             .write.mode("overwrite")
