@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from .text import column_bytes, slices
+from .text import column_bytes, labelled_parts, slices
 
 ADDED = (StructField("lang_pred", StringType()), StructField("score", DoubleType()))
 
@@ -154,21 +154,11 @@ def predict(net: Network, column: pa.Array) -> tuple[list[str], np.ndarray]:
 
 
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
-    """Train on at most ``sample_rows`` rows of ``(doc_id, text, lang)``, drawn by the hash of their ids.
-
-    Of each drawn text the network sees one window, cut at a place drawn in the same way.
-    """
-    place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    rows = (
-        labelled.where("lang is not null and text rlike '[A-Za-z]'")
-        .select("doc_id", "lang", F.substring(F.col("text").cast("string"), place, F.lit(WINDOW)).alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
-        .collect()
-    )
+    """Train on at most ``sample_rows`` rows of ``(doc_id, text, lang)``, on one window of each."""
+    rows = labelled_parts(labelled.where("text rlike '[A-Za-z]'"), labelled, "lang", WINDOW, sample_rows)
     if not rows:
         return Network([], *[np.zeros(0)] * 5)
-    return train([row.text for row in rows], [row.lang for row in rows])
+    return train([row.text for row in rows], [row.label for row in rows])
 
 
 def identify(documents: DataFrame, net: Network) -> DataFrame:

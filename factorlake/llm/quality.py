@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .language import held_out
-from .text import column_bytes, find_words, hash_words, slices
+from .text import column_bytes, find_words, hash_words, labelled_parts, slices
 
 # The field learns from at most this many texts, and from at most this many characters of each.
 SAMPLE_ROWS = 4000
@@ -135,18 +135,11 @@ def train(texts: list[str], labels: list[int], rounds: int = 150) -> Field:
     return field._replace(scale=scale)
 
 
-def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Field | None:
-    """Train on at most ``sample_rows`` rows of ``(doc_id, text, quality)``; None if there are none."""
-    place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
-    text = F.substring(F.col("text").cast("string"), place.cast("int") + 1, F.lit(SAMPLE_CHARS))
-    rows = (
-        labelled.where("quality in (0, 1) and text is not null")
-        .select("doc_id", text.alias("text"), "quality")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
-        .collect()
-    )
-    return train([row.text for row in rows], [row.quality for row in rows]) if rows else None
+def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Field | None:
+    """Train on at most ``sample_rows`` documents that ``labels`` calls 0 or 1 in ``quality``; None if there are none."""
+    known = labels.where("quality in (0, 1)").join(documents.select("doc_id"), "doc_id", "left_semi")
+    rows = labelled_parts(documents, known, "quality", SAMPLE_CHARS, sample_rows)
+    return train([row.text for row in rows], [row.label for row in rows]) if rows else None
 
 
 def score_quality(documents: DataFrame, field: Field | None) -> DataFrame:
@@ -172,5 +165,5 @@ def quality_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, whether it is good, and whether it was kept from training."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    found = score_quality(documents, learn(documents.join(labels, "doc_id").where(~held_out())))
+    found = score_quality(documents, learn(documents, labels.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

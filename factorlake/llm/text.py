@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -113,3 +115,23 @@ def word_runs(hashes: np.ndarray, size: int) -> np.ndarray:
             power = power * power % (1 << 64)
             width *= 2
     return mix(total)
+
+
+def labelled_parts(documents: DataFrame, labels: DataFrame, label: str, chars: int, most: int) -> list[Row]:
+    """``(doc_id, text, label)`` of at most ``most`` labelled documents, for training on the driver.
+
+    The documents are drawn by the hash of their ids, before any text is read, so only the drawn
+    ones' texts travel: of each one part of ``chars`` characters, from a place drawn in the same
+    way. Drawn documents without text, or missing from ``documents``, are left out.
+    """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("text") - chars, F.lit(1)))
+    parts = (
+        documents.select("doc_id", F.col("text").cast("string").alias("text"))
+        .where("text is not null")
+        .join(F.broadcast(drawn), "doc_id")
+        .select("doc_id", F.struct(F.substring("text", place.cast("int") + 1, F.lit(chars)).alias("text"), "label").alias("part"))
+    )
+    rows = parts.groupBy("doc_id").agg(F.min("part").alias("part")).select("doc_id", "part.*").collect()
+    return sorted(rows, key=lambda row: row.doc_id)
