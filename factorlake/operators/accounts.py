@@ -106,11 +106,12 @@ def superseded_replies(replies: DataFrame) -> DataFrame:
 def chosen_lines(replies: DataFrame, lines: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Distinct position lines of each chosen reply, typed, with the reply's balance fields.
 
-    Lines are hash-partitioned on ``reply_id`` once, before the join. Whether
-    the chosen replies are then broadcast (few accounts) or shuffled to meet
-    them (many), the de-duplication here and every later aggregation whose
-    keys include ``reply_id`` reuse that partitioning, so the lines, the
-    largest table, cross the network once. A reply holds a bounded number of
+    Lines are hash-partitioned on ``reply_id`` once. When the chosen replies
+    are few enough to be broadcast, only the lines that met one are moved; when
+    both sides are shuffled to meet, Spark drops the second partitioning. The
+    de-duplication here and every later aggregation whose keys include
+    ``reply_id`` reuse it, so the lines, the largest table, cross the network
+    once. A reply holds a bounded number of
     lines, so no partition is hot even when one code is held everywhere.
     """
     chosen = with_balance(choose_replies(replies), n).select(
@@ -118,8 +119,8 @@ def chosen_lines(replies: DataFrame, lines: DataFrame, n: int = DEFAULT_TOP_N) -
     )
     distinct = (
         lines.select(*LINE_COLUMNS)
-        .repartition("reply_id")
         .join(chosen, "reply_id")
+        .repartition("reply_id")
         .groupBy("reply_id", "snapshot_id", "account_id", "valid", "quota", *LINE_COLUMNS[1:])
         .agg(F.count("*").alias("copies"))
     )

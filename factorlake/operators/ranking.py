@@ -16,6 +16,7 @@ from ..functions.scalars import (
     FACTORS,
     FIGURES,
     average_rank,
+    pad_code,
     positive_or_null,
     value_ratio,
     value_ratio_truncated,
@@ -126,6 +127,35 @@ def targets_by_market(targets: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def sector_breakdown(targets: DataFrame, universe: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per snapshot and industry sector: universe stocks, targets, market cap and shares of the whole.
+
+    Stocks without a sector, or with a blank one, form the null sector.
+    """
+    keys = ["snapshot_id", "code"]
+    name = F.trim("sector")
+    named = sectors.groupBy("snapshot_id", pad_code("code").alias("code")).agg(
+        F.min(F.when(name != "", name)).alias("sector")
+    )
+    counts = (
+        universe.select(*keys, "market_cap")
+        .join(named, keys, "left")
+        .join(targets.select(*keys, F.lit(True).alias("is_target")), keys, "left")
+        .groupBy("snapshot_id", "sector")
+        .agg(
+            F.count("*").alias("universe"),
+            F.count("is_target").alias("targets"),
+            F.sum("market_cap").alias("universe_cap"),
+        )
+    )
+    whole = Window.partitionBy("snapshot_id")
+    return counts.select(
+        "*",
+        (F.col("universe") / F.sum("universe").over(whole)).alias("universe_share"),
+        F.try_divide(F.col("targets"), F.sum("targets").over(whole)).alias("target_share"),
+    )
+
+
 def target_streaks(targets: DataFrame, rankings: DataFrame) -> DataFrame:
     """Per stock, maximal runs of consecutive ranked snapshots spent among the targets."""
     from .universe import snapshot_calendar

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import new_run_folder
-from ..operators import accounts, analytics, ranking, rebalance, statements, universe
+from ..operators import accounts, analytics, backtests, orders, ranking, rebalance, statements, universe
+from ..operators.joins import materialize_small
 from ..sources.tables import Inputs, scan_snapshot as _scan_snapshot
 from ..sources.warehouse import (
     HOLDINGS,
@@ -219,6 +220,41 @@ def backtest_equal_weight(spark: SparkSession, root: str) -> DataFrame:
     return analytics.backtest_equal_weight(s.targets, s.universe, s.listings)
 
 
+def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
+    """Running peak and deepest fall of the equal-weight and the whole-share backtest."""
+    s = Strategy(spark, root)
+    targets, _ = materialize_small(s.targets)
+    equal = analytics.backtest_equal_weight(targets, s.universe, s.listings)
+    cash = 100_000_000
+    whole = analytics.backtest_share_simulation(targets, s.universe, s.listings, s.n, cash)
+    first = targets.agg(F.min("snapshot_id").alias("first"))
+    whole = whole.join(F.broadcast(first), F.col("snapshot_id") >= F.col("first"))
+    return backtests.drawdowns(
+        equal.select(F.lit("equal_weight").alias("backtest"), "snapshot_id", "value").unionByName(
+            whole.select(
+                F.lit("whole_share").alias("backtest"), "snapshot_id", (F.col("equity") / F.lit(cash)).alias("value")
+            )
+        )
+    )
+
+
+def strategy_vs_market(spark: SparkSession, root: str) -> DataFrame:
+    s = Strategy(spark, root)
+    targets, _ = materialize_small(s.targets)
+    strategy = analytics.backtest_equal_weight(targets, s.universe, s.listings)
+    return backtests.strategy_vs_market(strategy, s.universe, s.listings)
+
+
+def factor_mix_backtest(spark: SparkSession, root: str) -> DataFrame:
+    s = Strategy(spark, root)
+    return backtests.factor_mix_backtest(s.ratios, s.listings, s.n)
+
+
+def sector_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    s = Strategy(spark, root)
+    return ranking.sector_breakdown(s.targets, s.universe, s.inputs.listing_sectors)
+
+
 # --- accounts --------------------------------------------------------------
 
 def load_balances(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +349,11 @@ def approx_distinct_holders(spark: SparkSession, root: str) -> DataFrame:
     return accounts.approx_distinct_holders(inp.account_replies, inp.position_rows)
 
 
+def realized_gains(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return orders.realized_gains(inp.account_replies, inp.position_rows, inp.execution_replies)
+
+
 # --- rebalance -------------------------------------------------------------
 
 def plan_rebalance(spark: SparkSession, root: str) -> DataFrame:
@@ -323,7 +364,8 @@ def plan_rebalance(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schemas.TRADE_PLAN)
     s = Strategy(spark, root, snapshot=latest)
     wh = _warehouse(spark, "rebalance")
-    wh.write_snapshots(s.holdings, HOLDINGS)
+    wh.write_snapshots(s.holdings, HOLDINGS, schemas.HOLDINGS)
+    s.holdings = wh.read(HOLDINGS, schemas.HOLDINGS)  # the plan reads them back rather than computing them again
     wh.replace(accounts.rejected_balance_replies(s.replies), REJECTED_REPLIES)
     wh.replace(s.plan(), TRADE_PLAN)
     return wh.read(TRADE_PLAN)
@@ -360,6 +402,16 @@ def order_totals_by_code(spark: SparkSession, root: str) -> DataFrame:
     return rebalance.order_totals_by_code(plan)
 
 
+def trade_capacity(spark: SparkSession, root: str) -> DataFrame:
+    s, _, plan = _every_run(spark, root)
+    return orders.trade_capacity(plan, s.listings)
+
+
+def order_fill_report(spark: SparkSession, root: str) -> DataFrame:
+    s, _, plan = _every_run(spark, root)
+    return orders.order_fill_report(plan, s.inputs.execution_replies)
+
+
 def plan_cash_use(spark: SparkSession, root: str) -> DataFrame:
     s, targets, plan = _every_run(spark, root)
     return rebalance.plan_cash_use(plan, s.balances, targets, s.quoted_targets[1])
@@ -434,8 +486,8 @@ def rerun_snapshot(
 
 def cheapest_small_caps(spark: SparkSession, root: str) -> DataFrame:
     """Which 20 small caps are cheapest in the newest snapshot: its top targets by total rank."""
-    latest = Inputs(spark, root).listings.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return Strategy(spark, root).targets.join(latest, "snapshot_id", "left_semi")
+    latest = Inputs(spark, root).listings.agg(F.max("snapshot_id")).first()[0]
+    return Strategy(spark, root, snapshot=latest or "").targets
 
 
 # --- streams ---------------------------------------------------------------

@@ -813,6 +813,134 @@ FROM psf"""
 )
 
 
+SECTOR_BREAKDOWN = RANKED + """,
+sec AS (
+  SELECT snapshot_id, CASE WHEN length(code) >= 6 THEN code ELSE lpad(code, 6, '0') END AS code,
+         min(nullif(trim(sector), '')) AS sector
+  FROM listing_sectors GROUP BY ALL
+),
+counted AS (
+  SELECT u.snapshot_id, s.sector, count(*) AS universe, count(t.code) AS targets,
+         sum(u.market_cap)::BIGINT AS universe_cap
+  FROM uni u LEFT JOIN sec s USING (snapshot_id, code) LEFT JOIN tops t USING (snapshot_id, code)
+  GROUP BY u.snapshot_id, s.sector
+)
+SELECT *, universe / sum(universe) OVER w AS universe_share, targets / nullif(sum(targets) OVER w, 0) AS target_share
+FROM counted WINDOW w AS (PARTITION BY snapshot_id)"""
+
+DISTINCT_FILLS = """,
+fills AS (
+  SELECT DISTINCT ON (order_id, fill_no) * FROM execution_replies
+)"""
+
+REALIZED_GAINS = "WITH " + LINES + DISTINCT_FILLS + """,
+sold AS (
+  SELECT snapshot_id, account_id, code, sum(filled_qty)::BIGINT AS sold_qty,
+         sum(filled_qty * fill_price)::BIGINT AS proceeds
+  FROM fills WHERE side = '매도' GROUP BY ALL
+),
+held AS (
+  SELECT snapshot_id, account_id, code, sum(qty) AS qty, sum(qty * avg_price) / nullif(sum(qty), 0) AS avg_cost
+  FROM typed GROUP BY ALL
+)
+SELECT snapshot_id, account_id, code, sold_qty, proceeds, avg_cost, proceeds - sold_qty * avg_cost AS gain,
+       sold_qty > coalesce(qty, 0) AS oversold
+FROM sold LEFT JOIN held USING (snapshot_id, account_id, code)"""
+
+TRADE_CAPACITY = PLANNED + """,
+wanted AS (
+  SELECT snapshot_id, code, sum(buy_qty + sell_qty)::BIGINT AS order_qty,
+         sum((buy_qty + sell_qty) * price)::BIGINT AS order_value
+  FROM plan WHERE buy_qty + sell_qty > 0 GROUP BY ALL
+)
+SELECT w.*, d.volume, CASE WHEN d.volume > 0 THEN order_qty / d.volume END AS volume_share,
+       CASE WHEN d.volume > 0 THEN (order_qty * 10 + d.volume - 1) // d.volume END AS days
+FROM wanted w LEFT JOIN dl d USING (snapshot_id, code)"""
+
+ORDER_FILL_REPORT = PLANNED + DISTINCT_FILLS + """,
+wanted AS (
+  SELECT snapshot_id, account_id, code, price, '매수' AS side, buy_qty AS planned FROM plan WHERE buy_qty > 0
+  UNION ALL
+  SELECT snapshot_id, account_id, code, price, '매도', sell_qty FROM plan WHERE sell_qty > 0
+),
+per_order AS (
+  SELECT w.snapshot_id, w.account_id, w.planned, w.planned * w.price AS planned_value,
+         coalesce(sum(f.filled_qty), 0) AS qty, coalesce(sum(f.filled_qty * f.fill_price), 0) AS filled_value,
+         coalesce(sum(f.filled_qty * (f.fill_price - w.price) * CASE WHEN w.side = '매도' THEN -1 ELSE 1 END), 0)
+           AS slippage, 0 AS unplanned
+  FROM wanted w LEFT JOIN fills f USING (snapshot_id, account_id, code, side)
+  GROUP BY w.snapshot_id, w.account_id, w.code, w.side, w.planned, w.price
+  UNION ALL
+  SELECT snapshot_id, account_id, NULL, 0, 0, 0, 0, 1
+  FROM fills f ANTI JOIN wanted w USING (snapshot_id, account_id, code, side)
+)
+SELECT snapshot_id, account_id, count(planned) AS orders, count_if(qty >= planned)::BIGINT AS filled,
+       count_if(qty > 0 AND qty < planned)::BIGINT AS partial, count_if(qty = 0 AND planned > 0)::BIGINT AS unfilled,
+       sum(planned_value)::BIGINT AS planned_value, sum(filled_value)::BIGINT AS filled_value,
+       sum(slippage)::BIGINT AS slippage, sum(unplanned)::BIGINT AS unplanned_fills
+FROM per_order GROUP BY snapshot_id, account_id"""
+
+FACTOR_MIX_BACKTEST = RANKED + """,
+scores AS (
+  SELECT r.snapshot_id, r.code, r.price, m.mix,
+         CASE WHEN m.mix LIKE '%per%' THEN a.rank_per ELSE 0 END + CASE WHEN m.mix LIKE '%pbr%' THEN b.rank_pbr ELSE 0 END
+         + CASE WHEN m.mix LIKE '%pcr%' THEN c.rank_pcr ELSE 0 END
+         + CASE WHEN m.mix LIKE '%psr%' THEN d.rank_psr ELSE 0 END AS score
+  FROM ratios r LEFT JOIN r_per a USING (snapshot_id, code) LEFT JOIN r_pbr b USING (snapshot_id, code)
+  LEFT JOIN r_pcr c USING (snapshot_id, code) LEFT JOIN r_psr d USING (snapshot_id, code),
+  (VALUES ('per'), ('pbr'), ('pcr'), ('psr'), ('per+pbr'), ('per+pcr'), ('per+psr'), ('pbr+pcr'), ('pbr+psr'),
+          ('pcr+psr'), ('per+pbr+pcr'), ('per+pbr+psr'), ('per+pcr+psr'), ('pbr+pcr+psr'),
+          ('per+pbr+pcr+psr')) m(mix)
+),
+chosen AS (
+  SELECT * FROM scores WHERE score IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY mix, snapshot_id ORDER BY score, code) <= 20
+),
+following AS (
+  SELECT snapshot_id, lead(snapshot_id) OVER (ORDER BY snapshot_id) AS next_id
+  FROM (SELECT DISTINCT snapshot_id FROM listings)
+),
+growth AS (
+  SELECT c.mix, f.next_id AS snapshot_id, avg(coalesce(d.close_price / c.price, 1)) AS factor
+  FROM chosen c JOIN following f USING (snapshot_id) LEFT JOIN dl d ON d.snapshot_id = f.next_id AND d.code = c.code
+  WHERE f.next_id IS NOT NULL GROUP BY ALL
+),
+steps AS (
+  SELECT s.mix, CASE WHEN f.snapshot_id > s.start THEN coalesce(g.factor, 1) END AS factor
+  FROM (SELECT mix, min(snapshot_id) AS start FROM chosen GROUP BY mix) s
+  JOIN following f ON f.snapshot_id >= s.start LEFT JOIN growth g ON g.mix = s.mix AND g.snapshot_id = f.snapshot_id
+)
+SELECT mix, count(*) AS snapshots, coalesce(product(factor), 1) AS final_value, avg(factor - 1) AS mean_return,
+       min(factor - 1) AS worst_return
+FROM steps GROUP BY mix"""
+
+STRATEGY_VS_MARKET = BACKTEST_EQUAL_WEIGHT.replace("SELECT snapshot_id, exp(", ", strategy AS (SELECT snapshot_id, exp(", 1) + """),
+held AS (
+  SELECT 'universe' AS portfolio, snapshot_id, code, price, 1 AS weight FROM uni WHERE price > 0
+  UNION ALL
+  SELECT 'market', snapshot_id, code, close_price, market_cap FROM dl WHERE market_cap > 0 AND close_price > 0
+),
+steps AS (
+  SELECT s.snapshot_id,
+         sum(h.weight * coalesce(d.close_price / h.price, 1)) FILTER (portfolio = 'universe')
+           / sum(h.weight) FILTER (portfolio = 'universe') AS u,
+         sum(h.weight * coalesce(d.close_price / h.price, 1)) FILTER (portfolio = 'market')
+           / sum(h.weight) FILTER (portfolio = 'market') AS m
+  FROM lsnaps s JOIN held h ON h.snapshot_id = s.prev_id
+  LEFT JOIN dl d ON d.snapshot_id = s.snapshot_id AND d.code = h.code
+  GROUP BY s.snapshot_id
+),
+valued AS (
+  SELECT snapshot_id, value AS strategy,
+         product(CASE WHEN period_return IS NULL THEN 1 ELSE coalesce(u, 1) END) OVER w AS universe,
+         product(CASE WHEN period_return IS NULL THEN 1 ELSE coalesce(m, 1) END) OVER w AS market
+  FROM strategy LEFT JOIN steps USING (snapshot_id) WINDOW w AS (ORDER BY snapshot_id)
+)
+SELECT *, strategy / lag(strategy) OVER w - universe / lag(universe) OVER w AS over_universe,
+       strategy / lag(strategy) OVER w - market / lag(market) OVER w AS over_market
+FROM valued WINDOW w AS (ORDER BY snapshot_id)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement of its result."""
     return {
@@ -878,4 +1006,10 @@ def oracle_queries() -> dict[str, str]:
         "rank_return_correlation": RANK_RETURN_CORRELATION,
         "backtest_equal_weight": BACKTEST_EQUAL_WEIGHT,
         "page_refetch_changes": PAGE_REFETCH_CHANGES,
+        "sector_breakdown": SECTOR_BREAKDOWN,
+        "realized_gains": REALIZED_GAINS,
+        "trade_capacity": TRADE_CAPACITY,
+        "order_fill_report": ORDER_FILL_REPORT,
+        "factor_mix_backtest": FACTOR_MIX_BACKTEST,
+        "strategy_vs_market": STRATEGY_VS_MARKET,
     }

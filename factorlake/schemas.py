@@ -77,12 +77,33 @@ QUOTE_REPLIES = struct(
     ("raw_price", S),
 )
 
+LISTING_SECTORS = struct(
+    ("snapshot_id", S),
+    ("code", S),
+    ("sector", S),
+    ("downloaded_at", TS),
+)
+
+EXECUTION_REPLIES = struct(
+    ("order_id", L),
+    ("fill_no", L),
+    ("snapshot_id", S),
+    ("account_id", S),
+    ("code", S),
+    ("side", S),
+    ("filled_qty", L),
+    ("fill_price", L),
+    ("executed_at", TS),
+)
+
 RAW_TABLES = {
     "listings": LISTINGS,
     "statement_pages": STATEMENT_PAGES,
     "account_replies": ACCOUNT_REPLIES,
     "position_rows": POSITION_ROWS,
     "quote_replies": QUOTE_REPLIES,
+    "listing_sectors": LISTING_SECTORS,
+    "execution_replies": EXECUTION_REPLIES,
 }
 
 # Stored tables -------------------------------------------------------------

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """Lazy handles on the five raw tables of one table folder."""
+    """Lazy handles on the raw tables of one table folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -51,6 +51,14 @@ class Inputs:
     def quote_replies(self) -> DataFrame:
         return read_table(self.spark, self.root, "quote_replies")
 
+    @property
+    def listing_sectors(self) -> DataFrame:
+        return read_table(self.spark, self.root, "listing_sectors")
+
+    @property
+    def execution_replies(self) -> DataFrame:
+        return read_table(self.spark, self.root, "execution_replies")
+
 
 def distinct_listing(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Listing rows with padded codes, one row per snapshot and padded code.

@@ -7,7 +7,10 @@ import math
 
 import duckdb
 
-TABLES = ("listings", "statement_pages", "account_replies", "position_rows", "quote_replies")
+TABLES = (
+    "listings", "statement_pages", "account_replies", "position_rows", "quote_replies",
+    "listing_sectors", "execution_replies",
+)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
