@@ -874,8 +874,8 @@ per_order AS (
   SELECT snapshot_id, account_id, NULL, 0, 0, 0, 0, 1
   FROM fills f ANTI JOIN wanted w USING (snapshot_id, account_id, code, side)
 )
-SELECT snapshot_id, account_id, count(planned) AS orders, count_if(qty >= planned)::BIGINT AS filled,
-       count_if(qty > 0 AND qty < planned)::BIGINT AS partial, count_if(qty = 0 AND planned > 0)::BIGINT AS unfilled,
+SELECT snapshot_id, account_id, count(planned) AS orders, count(*) FILTER (qty >= planned) AS filled,
+       count(*) FILTER (qty > 0 AND qty < planned) AS partial, count(*) FILTER (qty = 0 AND planned > 0) AS unfilled,
        sum(planned_value)::BIGINT AS planned_value, sum(filled_value)::BIGINT AS filled_value,
        sum(slippage)::BIGINT AS slippage, sum(unplanned)::BIGINT AS unplanned_fills
 FROM per_order GROUP BY snapshot_id, account_id"""
