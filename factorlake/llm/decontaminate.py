@@ -1,18 +1,15 @@
 """Find benchmark items inside documents, also when some of their words were changed.
 
-Edit distance is turned into Hamming distance by a random walk (the embedding of
-Chakraborty, Goldenberg and Koucky): at every step the walk notes the word it
-stands on and, by a random bit of that word, stays or moves on, so two walks that
-an edit has set apart soon fall into step again. A few noted words, drawn at
-random and repeated under fresh walks, are the keys that a window of a document
-and a part of an item must share. Each such meeting is then checked by the exact
-edit distance between the item and the item-sized window around it.
+An item that may differ in ``k`` words is cut into ``k + 1`` pieces. However the ``k``
+edits fall, one piece stays as it was, so looking up the pieces at every word of a
+document misses no passage. Where a piece stands, the words around it must hold
+enough of the item's words; what is left is checked by the exact edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -20,37 +17,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import column_bytes, find_words, hash_words, mix, slices
+from .text import column_bytes, find_words, hash_words, slices, word_runs
 
-# Steps of a walk, and how many of the noted words make a key.
-STEPS = 10
-NOTED = 5
+# A longer piece is looked up by its first words, so that few lengths have to be hashed.
+PIECE_WORDS = 8
 
 # Items are searched in blocks of about this much text, each block sent to all tasks.
 BLOCK_BYTES = 1 << 20
 
-# Shorter items say too little to tell where they came from.
-LEAST_WORDS = STEPS + 1
+# Words around found pieces that are looked at in one go.
+WORDS_AT_ONCE = 1 << 20
 
 MATCH = "doc_id long, item_id long, start_word long, edits int, item_words int"
 
 
+class Pieces(NamedTuple):
+    """Pieces of one length: sorted hashes, the item and place of each, and the low bits that any hash has."""
+
+    size: int
+    keys: np.ndarray
+    places: np.ndarray
+    known: np.ndarray
+
+
 class Items(NamedTuple):
-    """Benchmark items as word hashes, with the keys of their parts for every repetition."""
+    """Benchmark items as word hashes, the edits each may have, and their pieces by length."""
 
     ids: list[int]
     words: list[np.ndarray]
-    stride: int
-    steps: list[np.ndarray]
-    first: list[np.ndarray]
-    keys: list[np.ndarray]
-    places: list[np.ndarray]
-
-
-def repetitions(recall: float, similarity: float) -> int:
-    """Walks needed to find a window with the given share of unchanged words with probability ``recall``."""
-    found = min(similarity**NOTED, 0.999)
-    return max(ceil(log(1 - recall) / log(1 - found)), 1)
+    most: list[int]
+    pieces: list[Pieces]
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,84 +57,43 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(data, starts, ends), first
 
 
-def stride_bit(words: np.ndarray, turn: int, step: int) -> np.ndarray:
-    """Whether the given walk moves on from each word at this step: a fixed random bit of the word."""
-    return ((words >> np.uint64((turn * STEPS + step) % 61)) & np.uint64(1)).astype(np.int64)
-
-
-def walk(
-    words: np.ndarray, at: np.ndarray, turn: int, steps: np.ndarray, first: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words noted on the walks that start ``at`` the given words, and which walks were finished.
-
-    ``first`` marks the low bits of the first noted word that any item has; other
-    walks stop there.
-    """
-    alive, noted, here = np.arange(len(at)), [], at
-    for step in range(steps[-1] + 1):
-        word = words[np.minimum(here, len(words) - 1)]
-        if step == steps[0] and first is not None:
-            wanted = first[(word & np.uint64(0xFFFF)).astype(np.int64)]
-            alive, here, word = alive[wanted], here[wanted], word[wanted]
-        if step in steps:
-            noted.append(word)
-        here = here + stride_bit(word, turn, step)
-    return np.column_stack(noted), alive
-
-
-def as_keys(noted: np.ndarray) -> np.ndarray:
-    keys = np.zeros(len(noted), dtype=np.uint64)
-    for column in noted.T:
-        keys = mix(keys ^ column)
-    return keys
-
-
-def index_items(ids: list[int], texts: list[str], recall: float, similarity: float) -> Items:
-    """Keys of every part of every item; items under ``LEAST_WORDS`` words are left out."""
+def index_items(ids: list[int], texts: list[str], similarity: float) -> Items:
+    """Cut every item into one piece more than it may have edits; items without words are left out."""
     hashes, first = word_hashes(pa.array(texts, pa.string()))
-    kept = [at for at in range(len(ids)) if first[at + 1] - first[at] >= LEAST_WORDS]
+    kept = [at for at in range(len(ids)) if first[at + 1] > first[at]]
     words = [hashes[first[at] : first[at + 1]] for at in kept]
-    # a document is walked from every stride-th word, so each item must offer that many starts
-    stride = max(1, min((len(item) for item in words), default=1) - STEPS + 1)
-    places = np.array([(at, start) for at, item in enumerate(words) for start in range(len(item) - STEPS + 1)])
-    begins = np.cumsum([0, *map(len, words)])
-    joined = np.concatenate(words) if words else np.zeros(0, np.uint64)
-    index = Items([ids[at] for at in kept], words, stride, [], [], [], [])
-    draw = np.random.default_rng(7)
-    if not words:
-        return index
-    at = begins[places[:, 0]] + places[:, 1]
-    turns = []
-    for turn in range(repetitions(recall, similarity)):
-        steps = np.sort(draw.choice(STEPS, NOTED, replace=False))
-        turns.append((steps, walk(joined, at, turn, steps)[0]))
-    # a walk that kept noting the same common words would meet half the corpus; each place has better ones
-    variety = np.array([1 + (np.diff(np.sort(noted, axis=1)) != 0).sum(axis=1) for _, noted in turns])
-    telling = variety >= np.minimum(variety.max(axis=0), NOTED - 1)
-    for (steps, noted), kept in zip(turns, telling):
-        keys, firsts = as_keys(noted[kept]), np.zeros(1 << 16, dtype=bool)
-        firsts[(noted[kept, 0] & np.uint64(0xFFFF)).astype(np.int64)] = True
-        order = np.argsort(keys, kind="stable")
-        index.steps.append(steps)
-        index.first.append(firsts)
-        index.keys.append(keys[order])
-        index.places.append(places[kept][order])
-    return index
-
-
-def candidates(words: np.ndarray, index: Items) -> np.ndarray:
-    """``(item, start of the item in words)`` for every shared key, each once."""
-    starts = np.arange(0, len(words), index.stride)
-    found = [np.zeros((0, 2), dtype=np.int64)]
-    for turn, (steps, first, keys, places) in enumerate(zip(index.steps, index.first, index.keys, index.places)):
-        noted, alive = walk(words, starts, turn, steps, first)
-        walked = as_keys(noted)
-        low, high = np.searchsorted(keys, walked), np.searchsorted(keys, walked, side="right")
-        hit = np.flatnonzero(high > low)
-        times = (high - low)[hit]
-        which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low[hit], times)
-        at = np.repeat(starts[alive[hit]], times)
-        found.append(np.column_stack([places[which, 0], at - places[which, 1]]))
+    most = [min(int((1 - similarity) * len(item) + 1e-9), len(item) - 1) for item in words]
+    by_size: dict[int, list[tuple[int, int, int]]] = {}
+    for at, item in enumerate(words):
+        cuts = np.arange(most[at] + 2) * len(item) // (most[at] + 1)
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            size = min(end - start, PIECE_WORDS)
+            by_size.setdefault(size, []).append((int(word_runs(item[start : start + size], size)[0]), at, start))
+    pieces = []
+    for size, rows in sorted(by_size.items()):
+        rows.sort()
+        keys, known = np.array([key for key, _, _ in rows], dtype=np.uint64), np.zeros(1 << 16, dtype=bool)
+        known[(keys & np.uint64(0xFFFF)).astype(np.int64)] = True
+        pieces.append(Pieces(size, keys, np.array([place for _, *place in rows]), known))
+    return Items([ids[at] for at in kept], words, most, pieces)
+
+
+def candidates(words: np.ndarray, first: np.ndarray, index: Items) -> np.ndarray:
+    """``(item, row, start of the item in words)`` for every piece found inside a row, each once, in order."""
+    found = [np.zeros((0, 3), dtype=np.int64)]
+    for size, keys, places, known in index.pieces:
+        if len(words) < size:
+            continue
+        runs = word_runs(words, size)
+        at = np.flatnonzero(known[(runs & np.uint64(0xFFFF)).astype(np.int64)])
+        low, high = np.searchsorted(keys, runs[at]), np.searchsorted(keys, runs[at], side="right")
+        hit = high > low
+        at, low, times = at[hit], low[hit], (high - low)[hit]
+        row = np.searchsorted(first, at, side="right") - 1
+        inside = at + size <= first[row + 1]
+        at, row, low, times = at[inside], row[inside], low[inside], times[inside]
+        which = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
+        found.append(np.column_stack([places[which, 0], np.repeat(row, times), np.repeat(at, times) - places[which, 1]]))
     return np.unique(np.concatenate(found), axis=0)
 
 
@@ -154,34 +109,51 @@ def fit(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-def matches(words: np.ndarray, first: np.ndarray, index: Items, similarity: float) -> list[tuple[int, int, int, int, int]]:
+def likely(words: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, most: int) -> np.ndarray:
+    """Which of the runs ``low`` to ``high`` hold enough words of the item to be within ``most`` edits of it."""
+    own, width = np.unique(item), len(item) + 2 * most
+    enough = np.zeros(len(low), dtype=bool)
+    step = max(1, WORDS_AT_ONCE // width)
+    for start in range(0, len(low), step):
+        part = slice(start, start + step)
+        at = low[part, None] + np.arange(width)
+        around = words[np.minimum(at, len(words) - 1)]
+        shared = own[np.minimum(np.searchsorted(own, around), len(own) - 1)] == around
+        enough[part] = (shared & (at < high[part, None])).sum(axis=1) >= len(item) - most
+    return enough
+
+
+def matches(words: np.ndarray, first: np.ndarray, index: Items) -> list[tuple[int, int, int, int, int]]:
     """``(row, item, start, edits, words)``: the best place of each item in each row that holds it."""
     best: dict[tuple[int, int], tuple[int, int]] = {}
-    for item, start in candidates(words, index):
-        size = len(index.words[item])
-        most = int((1 - similarity) * size + 1e-9)
-        row = int(np.searchsorted(first, min(max(start + size // 2, 0), len(words) - 1), side="right")) - 1
-        low, high = max(start - most, first[row]), min(start + size + most, first[row + 1])
-        around = words[low:high]
-        if np.isin(index.words[item], around).sum() < size - most:
-            continue
-        edits, end = fit(index.words[item], around)
-        if edits <= most:
-            place = (edits, max(int(low - first[row]) + end - size, 0))
-            best[row, item] = min(best.get((row, item), place), place)
+    found = candidates(words, first, index)
+    for part in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1) if len(found) else []:
+        at, row, start = int(part[0, 0]), part[:, 1], part[:, 2]
+        item, most = index.words[at], index.most[at]
+        low, high = np.maximum(start - most, first[row]), np.minimum(start + len(item) + most, first[row + 1])
+        near = likely(words, low, high, item, most)
+        row, low, high = row[near], low[near], high[near]
+        # runs of one row that overlap are measured as one
+        begins = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (low[1:] > high[:-1]))[: len(row)])
+        for begin, end in zip(begins, np.append(begins[1:], len(row)) - 1):
+            edits, stop = fit(item, words[low[begin] : high[end]])
+            if edits <= most:
+                place = (edits, max(int(low[begin] - first[row[begin]]) + stop - len(item), 0))
+                key = (int(row[begin]), at)
+                best[key] = min(best.get(key, place), place)
     return [(row, item, start, edits, len(index.words[item])) for (row, item), (edits, start) in sorted(best.items())]
 
 
-def find_items(documents: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+def find_items(documents: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, item_id, start_word, edits, item_words)`` for every item that a document holds.
 
     A document holds an item if some run of its words is at most
     ``(1 - similarity)`` times the item's words away from it in word edits; case
     does not matter for A-Z. The best place is given, the earliest among equals.
-    Unchanged passages are always found, changed ones with probability ``recall`` or
-    more. Null and empty texts hold nothing, items under ``LEAST_WORDS`` words are
-    not searched, repeated items and documents are reported each for itself. Other
-    columns are not read.
+    Every such document is found, and short items are held to the same rule: under
+    five words, only an unchanged copy counts. Null and empty texts hold nothing,
+    repeated items and documents are reported each for itself. Other columns are not
+    read.
     """
     items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -190,7 +162,7 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = 0.8,
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        index = index_items([row.item_id for row in rows], [row.text for row in rows], recall, similarity)
+        index = index_items([row.item_id for row in rows], [row.text for row in rows], similarity)
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
@@ -198,7 +170,7 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = 0.8,
                 if not len(words) or not index.ids:
                     continue
                 ids = batch.column("doc_id").to_pylist()
-                rows = [(ids[row], index.ids[item], *rest) for row, item, *rest in matches(words, first, index, similarity)]
+                rows = [(ids[row], index.ids[item], *rest) for row, item, *rest in matches(words, first, index)]
                 columns = zip(*rows) if rows else [[]] * 5
                 types = [pa.int64()] * 3 + [pa.int32()] * 2
                 yield pa.RecordBatch.from_arrays(

@@ -162,6 +162,22 @@ def test_benchmark_items_are_found_whole_and_changed(spark, documents, texts, no
     assert decontaminate.find_items(documents, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 60])
+def test_items_of_one_length_are_all_found_at_the_edit_limit(spark, size):
+    draw = np.random.default_rng(size)
+    items, rows = [], []
+    for key in range(150):
+        words = [f"w{number}" for number in draw.integers(0, 3000, size)]
+        items.append((key, " ".join(words)))
+        for at in draw.choice(size, size // 5, replace=False):
+            words[at] = "changed"
+        rows.append((key, " ".join([_prose(key, int(draw.integers(0, 40))), *words, _prose(key + 1, 30)])))
+    found = decontaminate.find_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(key, key) for key in range(150)}
+
+
 def test_neighbours_are_exact_on_few_vectors_and_skip_unusable_ones(spark):
     draw = np.random.default_rng(0)
     vectors = [(at, draw.normal(size=8).tolist()) for at in range(60)]
