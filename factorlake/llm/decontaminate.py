@@ -28,6 +28,11 @@ BLOCK_BYTES = 1 << 20
 # Words around found pieces that are looked at in one go.
 WORDS_AT_ONCE = 1 << 20
 
+# Bounds of the character codes written without spaces: Thai to Tibetan, Burmese, Khmer, and Chinese and Japanese signs.
+UNSPACED = np.array(
+    [0x0E00, 0x1000, 0x1000, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0xFF00, 0xFFF0, 0x20000, 0x40000]
+)
+
 MATCH = "doc_id long, item_id long, start_word long, edits int, item_words int"
 
 
@@ -49,11 +54,33 @@ class Items(NamedTuple):
     pieces: list[Pieces]
 
 
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and ends of the characters in UTF-8 text whose scripts put no spaces between words."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead = data[at]
+    four = lead >= 0xF0
+    after = [data[np.minimum(at + step, len(data) - 1)].astype(np.int64) & 0x3F for step in (1, 2, 3)]
+    code = (lead.astype(np.int64) & 0x0F) << 12 | after[0] << 6 | after[1]
+    code = np.where(four, (lead.astype(np.int64) & 0x07) << 18 | after[0] << 12 | after[1] << 6 | after[2], code)
+    inside = np.searchsorted(UNSPACED, code, side="right") % 2 == 1
+    return at[inside], (at + 3 + four)[inside]
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, with A-Z as lower case, and the index of each row's first word."""
+    """Hashes of all words, with A-Z as lower case, and the index of each row's first word.
+
+    A character of a script without spaces is a word of its own.
+    """
     data, offsets = column_bytes(column)
     data = data + ((data >= 65) & (data <= 90)) * np.uint8(32)
     starts, ends, first = find_words(data, offsets)
+    begins, stops = unspaced(data)
+    if len(begins):
+        stops = stops[stops < len(data)]
+        inner = np.searchsorted(starts, stops, side="right") - 1
+        cuts = np.unique(np.concatenate([starts, begins, stops[stops < ends[inner]]]))
+        ends = np.minimum(ends[np.searchsorted(starts, cuts, side="right") - 1], np.append(cuts[1:], len(data)))
+        starts, first = cuts, np.searchsorted(cuts, offsets)
     return hash_words(data, starts, ends), first
 
 
@@ -149,7 +176,7 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = 0.8)
 
     A document holds an item if some run of its words is at most
     ``(1 - similarity)`` times the item's words away from it in word edits; case
-    does not matter for A-Z. The best place is given, the earliest among equals.
+    does not matter for A-Z, and in scripts without spaces characters count as words. The best place is given, the earliest among equals.
     Every such document is found, and short items are held to the same rule: under
     five words, only an unchanged copy counts. Null and empty texts hold nothing,
     repeated items and documents are reported each for itself. Other columns are not

@@ -178,6 +178,33 @@ def test_items_of_one_length_are_all_found_at_the_edit_limit(spark, size):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(key, key) for key in range(150)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "Who wrote it?"), (2, "水在多少度时会沸腾？"), (3, "น้ำเดือดที่กี่องศา"), (4, "yes"), (5, "name the two largest moons of the planet Mars")]
+    rows = [
+        (1, "They asked: who wrote it? Nobody knew."),
+        (2, "我们今天学习物理。水在多少度时会沸腾？答案是一百度。"),
+        (3, "ครูถามว่าน้ำเดือดที่กี่องศาและตอบ"),
+        (4, "who wrote that? 水在山上 eyes"),
+        (5, "Now name the two largest moons of the planet Mars"),
+        (6, "are you sure\nyes"),
+    ]
+    found = decontaminate.find_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    pairs = {(row.doc_id, row.item_id, row.edits) for row in found.collect()}
+    assert pairs == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (5, 5, 0), (6, 4, 0)}
+
+
+def test_words_end_where_characters_without_spaces_begin():
+    import pyarrow as pa
+
+    for texts in (["ab水cd 火", None, "水", "x 🙂 é한국 水"], ["水水", "a"], ["", None]):
+        split = [re.findall(r"[\u2e80-\u9fff]|[^\s\u2e80-\u9fff]+", text or "") for text in texts]
+        hashes, first = decontaminate.word_hashes(pa.array(texts, pa.string()))
+        apart, _ = decontaminate.word_hashes(pa.array([word for words in split for word in words], pa.string()))
+        assert np.diff(first).tolist() == [len(words) for words in split] and hashes.tolist() == apart.tolist()
+
+
 def test_neighbours_are_exact_on_few_vectors_and_skip_unusable_ones(spark):
     draw = np.random.default_rng(0)
     vectors = [(at, draw.normal(size=8).tolist()) for at in range(60)]
