@@ -151,6 +151,29 @@ def test_licences_are_named_by_their_closest_template(documents, nothing):
     assert licenses.find_licenses(nothing).count() == 0
 
 
+def test_licences_are_found_inside_lines_and_comments(spark):
+    texts = dict(licenses.TEMPLATES)
+    mit, bsd3 = texts["MIT"], texts["BSD-3-Clause"]
+    commented = " * " + "\r\n * ".join(re.findall(r".{1,60}(?:\s|$)", mit))
+    rows = [
+        (1, "Copyright 2020 Acme. All rights reserved."),
+        (2, "some code\r\n *\r\n" + commented + "\r\n *\r\n * more words here"),
+        (3, _prose(1, 50) + " " + bsd3 + " " + _prose(2, 50)),
+        (4, bsd3[: bsd3.index(" Neither")]),
+        (5, "Part one: licensed under the MIT License. Part two: this work is licensed under the GNU General Public License, version 3."),
+        (6, "All rights are reserved seats in the first version of this work"),
+        (7, "All rights reserved. " * 300),
+    ]
+    rows += [(100 + at, f"{_prose(at, 9)} {text} {_prose(at, 5)}") for at, (_, text) in enumerate(licenses.TEMPLATES)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    wanted = {
+        (1, "LicenseRef-all-rights-reserved"), (2, "MIT"), (3, "BSD-3-Clause"), (4, "BSD-2-Clause"),
+        (5, "MIT"), (5, "GPL-3.0-only"), (7, "LicenseRef-all-rights-reserved"),
+    }
+    wanted |= {(100 + at, name) for at, (name, _) in enumerate(licenses.TEMPLATES)}
+    assert {(row.doc_id, row.license) for row in found} == wanted and all(row.score == 1 for row in found)
+
+
 def test_benchmark_items_are_found_whole_and_changed(spark, documents, texts, nothing):
     long = texts[10].split()
     changed = [*long[100:110], "other", *long[111:130]]
