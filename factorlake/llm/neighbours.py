@@ -2,15 +2,13 @@
 
 Each curve projects the vectors to a few random directions, shifts the grid, and
 orders the cells along a Hilbert curve, on which near points tend to be close. The
-order is cut into ranges of equal size; a query is compared with the ranges around
-its own on every curve, and the finds of all curves are merged and ranked by the
+order is cut into ranges of about equal size, none of them empty; a query is compared
+with the ranges around its own on every curve, and the finds of all curves are merged and ranked by the
 exact distance.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,11 +21,12 @@ CURVES = 16
 DIRECTIONS = 6
 GRID_BITS = 10
 
-# Ranges that each curve is cut into, and how many of them a query looks at on either side of its own.
+# Ranges that each curve is cut into at most, and how many of them a query looks at on either side of its own.
 RANGES = 48
 REACH = 3
 
 # Vectors and queries that meet in one group; fuller ranges are compared block by block.
+# A table of no more vectors is compared as a whole.
 BLOCK_ROWS = 10_000
 
 
@@ -102,7 +101,10 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def fit_curves(vectors: DataFrame, count: int) -> Curves | None:
-    """Fit the curves to all vectors and cut each into ranges of equal size; None if there are no vectors."""
+    """Fit the curves to all vectors and cut each into filled ranges; None if there are no vectors.
+
+    A place on a curve that many vectors share makes one large range.
+    """
     each = vectors.select(F.posexplode("embedding").alias("at", "x"))
     stats = each.groupBy("at").agg(F.avg("x").alias("mean"), F.var_pop("x").alias("spread")).orderBy("at").collect()
     if not stats:
@@ -118,28 +120,53 @@ def fit_curves(vectors: DataFrame, count: int) -> Curves | None:
 
     cuts = [nth / RANGES for nth in range(1, RANGES)]
     keyed = vectors.select("embedding").mapInArrow(run, "curve long, key long")
-    rows = keyed.groupBy("curve").agg(F.percentile_approx("key", cuts, 100 * RANGES).alias("cuts")).orderBy("curve").collect()
-    curves.bounds = [np.array(row.cuts) for row in rows]
+    ends = [F.percentile_approx("key", cuts, 100 * RANGES).alias("cuts"), F.min("key").alias("least")]
+    rows = keyed.groupBy("curve").agg(*ends).orderBy("curve").collect()
+    curves.bounds = [np.unique([cut for cut in row.cuts if cut > row.least]).astype(np.int64) for row in rows]
     return curves
 
 
-def _dealt(vectors: DataFrame, curves: Curves, reach: int, own_blocks: int, other_blocks: int, query: bool) -> DataFrame:
-    """Copies of each vector for every group it takes part in: range, block of vectors and block of queries."""
+def range_sizes(vectors: DataFrame, curves: Curves) -> np.ndarray:
+    """How many vectors each range of each curve holds."""
+
+    def run(batches):
+        for batch in batches:
+            found = _matrix(batch.column("embedding"))
+            for curve in range(len(curves.bounds)):
+                counts = np.bincount(curves.ranges(found, curve), minlength=RANGES)
+                columns = [np.full(RANGES, curve), np.arange(RANGES), counts]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["curve", "at", "n"])
+
+    sizes = np.zeros((len(curves.bounds), RANGES), dtype=np.int64)
+    counted = vectors.select("embedding").mapInArrow(run, "curve long, at long, n long")
+    for curve, at, size in counted.groupBy("curve", "at").agg(F.sum("n")).collect():
+        sizes[curve, at] = size
+    return sizes
+
+
+def _dealt(vectors: DataFrame, curves: Curves, reach: int, row_blocks: np.ndarray, query_blocks: np.ndarray, query: bool) -> DataFrame:
+    """Copies of each vector for every group it takes part in: range, block of vectors and block of queries.
+
+    The blocks are given for each range of each curve.
+    """
+    own_blocks, other_blocks = (query_blocks, row_blocks) if query else (row_blocks, query_blocks)
 
     def run(batches):
         for batch in batches:
             found = _matrix(batch.column("embedding"))
-            own = (mix(batch.column("vec_id").to_numpy().view(np.uint64)) % np.uint64(own_blocks)).astype(np.int64)
-            for curve in range(len(curves.axes)):
+            drawn = mix(batch.column("vec_id").to_numpy().view(np.uint64))
+            for curve in range(len(curves.bounds)):
                 at = curves.ranges(found, curve)
                 for step in range(-reach, reach + 1):
-                    near = np.flatnonzero((at + step >= 0) & (at + step < RANGES))
-                    part = batch.take(pa.array(near))
-                    for other in range(other_blocks):
-                        rows, asked = (other, own[near]) if query else (own[near], other)
-                        group = ((curve * RANGES + at[near] + step) * (other_blocks if query else own_blocks) + rows) * (
-                            own_blocks if query else other_blocks
-                        ) + asked
+                    near = np.flatnonzero((at + step >= 0) & (at + step <= len(curves.bounds[curve])))
+                    place = at[near] + step
+                    own = (drawn[near] % own_blocks[curve, place].astype(np.uint64)).astype(np.int64)
+                    for other in range(other_blocks[curve, place].max(initial=0)):
+                        met = other < other_blocks[curve, place]
+                        rows, asked = (other, own[met]) if query else (own[met], other)
+                        group = (curve * RANGES + place[met]) * row_blocks.max() + rows
+                        group = group * query_blocks.max() + asked
+                        part = batch.take(pa.array(near[met]))
                         yield pa.RecordBatch.from_arrays([pa.array(group), *part.columns], ["group", "vec_id", "embedding"])
 
     return vectors.mapInArrow(run, "group long, vec_id long, embedding array<double>")
@@ -173,7 +200,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, curves: int
     own neighbour. Ties go to the smaller ``vec_id``. Vectors that ``usable`` leaves out
     take no part on either side. Of equal vectors only the ``count + 1`` smallest ids
     can be in an answer, and equal queries are searched once, so many copies of one
-    vector cost no more than a few. On vectors without any structure, 16 curves and
+    vector cost no more than a few. Up to ``BLOCK_ROWS`` vectors are all compared, so the
+    answer is exact, and a query gets every other vector if there are fewer than
+    ``count``. In larger tables, on vectors without any structure, 16 curves and
     a seventh of the rows on each find nine in ten true neighbours; structured ones need
     less. Other columns are not read. Empty tables give an empty result.
     """
@@ -183,13 +212,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, curves: int
     kept = kept.drop("copy").checkpoint()
     asked = usable(queries).checkpoint()
     distinct = asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "embedding").checkpoint()
-    fitted = fit_curves(kept, curves)
+    # with more vectors than this, every range holds enough for an answer
+    few = kept.count() <= max(BLOCK_ROWS, RANGES * (count + 1))
+    fitted = fit_curves(kept, 1 if few else curves)
     found_type = "asked long, vec_id long, score double"
     if fitted is None:
         found = vectors.sparkSession.createDataFrame([], found_type)
     else:
-        row_blocks = ceil(kept.count() / RANGES / BLOCK_ROWS)
-        query_blocks = max(1, ceil(distinct.count() * (2 * reach + 1) / RANGES / BLOCK_ROWS))
+        if few:
+            fitted.bounds = [np.zeros(0, dtype=np.int64)]
+        asking = np.pad(range_sizes(distinct, fitted), ((0, 0), (reach, reach)))
+        asking = sum(asking[:, step : step + RANGES] for step in range(2 * reach + 1))
+        row_blocks, query_blocks = (
+            np.maximum(-(-sizes // BLOCK_ROWS), 1) for sizes in (range_sizes(kept, fitted), asking)
+        )
 
         def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
             if not len(rows) or not len(queries):
@@ -204,7 +240,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, curves: int
 
         names, types = ["asked", "vec_id", "score"], [pa.int64(), pa.int64(), pa.float64()]
         rows = _dealt(kept, fitted, 0, row_blocks, query_blocks, query=False)
-        probes = _dealt(distinct, fitted, reach, query_blocks, row_blocks, query=True)
+        probes = _dealt(distinct, fitted, reach, row_blocks, query_blocks, query=True)
         found = rows.groupBy("group").cogroup(probes.groupBy("group")).applyInArrow(run, found_type).distinct()
     best = Window.partitionBy("asked").orderBy("score", "vec_id")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count + 1).drop("rank").checkpoint()

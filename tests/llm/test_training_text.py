@@ -234,7 +234,7 @@ def test_neighbours_are_exact_on_few_vectors_and_skip_unusable_ones(spark):
     vectors += [(100 + at, vectors[0][1]) for at in range(15)]  # copies
     odd = [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8), (203, [None] * 8), (204, [1.0])]
     table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<float>")
-    found = neighbours.nearest(table, table.where("vec_id in (0, 1, 200)"), 10, reach=neighbours.RANGES).collect()
+    found = neighbours.nearest(table, table.where("vec_id in (0, 1, 200)"), 10).collect()
     exact = np.array([vector for _, vector in vectors], dtype=np.float32).astype(float)
     ids = np.array([key for key, _ in vectors])
     for query in (0, 1):
@@ -247,6 +247,23 @@ def test_neighbours_are_exact_on_few_vectors_and_skip_unusable_ones(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_in_tiny_and_clustered_tables(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    tiny = spark.createDataFrame([(at, draw.normal(size=8).tolist()) for at in range(8)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(tiny, tiny).count() == 8 * 7
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)  # so that the table is large enough for ranges and blocks
+    centre = draw.normal(size=8)
+    vectors = np.vstack([draw.normal(size=(1000, 8)), centre + draw.normal(0, 1e-6, (500, 8)), centre + draw.normal(0, 0.05, (20, 8))])
+    table = spark.createDataFrame([(at, row.tolist()) for at, row in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(row.query_id, row.vec_id) for row in neighbours.nearest(table, table.where("vec_id >= 1490")).collect()}
+    true = set()
+    for at in range(1490, 1520):
+        far = ((vectors - vectors[at]) ** 2).sum(axis=1)
+        far[at] = np.inf
+        true |= {(at, int(other)) for other in np.argsort(far)[:10]}
+    assert len(found) == 300 and len(found & true) >= 0.97 * len(true)
+
+
 def test_default_search_finds_nine_in_ten(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.01/embeddings.parquet").orderBy("vec_id").collect()
     exact, ids = np.array([row.embedding for row in rows], dtype=float), np.array([row.vec_id for row in rows])
