@@ -154,8 +154,13 @@ def predict(net: Network, column: pa.Array) -> tuple[list[str], np.ndarray]:
 
 
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network:
-    """Train on at most ``sample_rows`` rows of ``(doc_id, text, lang)``, on one window of each."""
-    rows = labelled_parts(labelled.where("text rlike '[A-Za-z]'"), labelled, "lang", WINDOW, sample_rows)
+    """Train on at most ``sample_rows`` rows of ``(doc_id, text, lang)``, on one window of each.
+
+    Texts need a letter of any script. Languages get equal parts of the sample as far
+    as they have rows, so rare ones are learned too.
+    """
+    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+    rows = labelled_parts(lettered, labelled, "lang", WINDOW, sample_rows, evenly=True)
     if not rows:
         return Network([], *[np.zeros(0)] * 5)
     return train([row.text for row in rows], [row.label for row in rows])

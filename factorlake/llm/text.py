@@ -117,15 +117,23 @@ def word_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def labelled_parts(documents: DataFrame, labels: DataFrame, label: str, chars: int, most: int) -> list[Row]:
+def labelled_parts(
+    documents: DataFrame, labels: DataFrame, label: str, chars: int, most: int, evenly: bool = False
+) -> list[Row]:
     """``(doc_id, text, label)`` of at most ``most`` labelled documents, for training on the driver.
 
     The documents are drawn by the hash of their ids, before any text is read, so only the drawn
     ones' texts travel: of each one part of ``chars`` characters, from a place drawn in the same
-    way. Drawn documents without text, or missing from ``documents``, are left out.
+    way. Drawn documents without text, or missing from ``documents``, are left out. ``evenly`` draws
+    about equally many of each label, and all of those that have fewer.
     """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    turn = F.xxhash64("doc_id")
+    if evenly:
+        # the hash as a share of its range, times the label's rows, is about the row's place within its label
+        known = known.join(F.broadcast(known.groupBy("label").agg(F.count("*").alias("rows"))), "label")
+        turn = (turn / 2.0**64 + 0.5) * F.col("rows")
+    drawn = known.orderBy(turn, "doc_id").limit(most).select("doc_id", "label")
     place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), F.greatest(F.length("text") - chars, F.lit(1)))
     parts = (
         documents.select("doc_id", F.col("text").cast("string").alias("text"))

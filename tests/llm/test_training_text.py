@@ -287,6 +287,20 @@ def test_languages_of_unseen_texts(spark, data_dir, documents, nothing):
     assert language.identify(nothing, language.learn(nothing)).count() == 0
 
 
+def test_languages_without_latin_letters_are_learned(spark):
+    draw = np.random.default_rng(6)
+    letters = {"ru": "абвгдежзиклмнопрст", "ko": "가나다라마바사아자차카타파하", "en": "abcdefghiklmnoprst"}
+    rows = []
+    for at in range(660):
+        lang = "en" if at < 600 else ("ru", "ko")[at % 2]
+        rows.append((at, " ".join("".join(draw.choice(list(letters[lang]), 5)) for _ in range(30)), lang))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    net = language.learn(labelled, sample_rows=90)
+    assert net.languages == ["en", "ko", "ru"]
+    found = language.identify(labelled, net)
+    assert found.where("doc_id >= 600").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
 def test_quality_of_unseen_texts(spark, data_dir, documents, nothing):
     folder = f"{data_dir}/sf0.01"
     truth = spark.read.parquet(f"{folder}/labels.parquet")
