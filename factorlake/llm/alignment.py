@@ -7,14 +7,15 @@ documents hold each pair. Every task fills one such vector, and a tree of sums b
 down to one. A last pass aligns the stored tokens again and looks the counts up; the
 pair kept at a hash tells whether the key is the one asked for.
 
-One tokenizer is a byte-level BPE read by ``tokenizers``, the other a BPE with byte
-fallback read by ``sentencepiece``. Tokens of neither reach across a single space
-between two letters, so longer texts are encoded in parts that end there.
+One tokenizer is a byte-level BPE, kept in the JSON format of ``tokenizers`` and run by
+``tiktoken``, the other a BPE with byte fallback run by ``sentencepiece``. Tokens of neither reach
+across a single space between two letters, so longer texts are encoded in parts that end there.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -43,6 +44,9 @@ FAN = 16
 
 PARTING = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 
+# How byte-level BPE splits a text before it merges bytes.
+BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 class Vocabulary(NamedTuple):
     """The bytes of all tokens end to end, where each one's begin, and its length."""
@@ -63,20 +67,25 @@ def load_tokenizers(byte_file: str, piece_file: str) -> tuple:
     They travel to the tasks as they are, so only the driver reads the files.
     """
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
+    from tiktoken import Encoding
 
     with open(byte_file, encoding="utf-8") as file:
-        one = Tokenizer.from_str(file.read())
+        model = json.load(file)["model"]
     with open(piece_file, "rb") as file:
         other = SentencePieceProcessor(model_proto=file.read())
     # byte-level tokens write a byte as its own character if that is printable, else as one of those from U+0100 on
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(256) if byte not in printable]
     letter = {chr(byte): byte for byte in printable} | {chr(256 + nth): byte for nth, byte in enumerate(hidden)}
-    names = sorted((number, name) for name, number in one.get_vocab(with_added_tokens=True).items())
-    spelt = [b""] * (names[-1][0] + 1)
-    for number, name in names:
-        spelt[number] = bytes(letter[sign] for sign in name) if all(sign in letter for sign in name) else name.encode()
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    usual = {*merged, *(model["vocab"][sign] for sign in letter)}  # the others stand for marks, not for text
+    if merged != sorted(merged):
+        raise ValueError(f"{byte_file}: its tokens are not numbered in the order of its merges")
+    ranks = {bytes(map(letter.get, name)): number for name, number in model["vocab"].items() if number in usual}
+    one = Encoding("byte-level", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    spelt = [b""] * (max(ranks.values()) + 1)
+    for token, number in ranks.items():
+        spelt[number] = token
     pieces = [
         bytes([int(other.id_to_piece(number)[1:-1], 16)])
         if other.is_byte(number)
@@ -108,11 +117,9 @@ def _spelt(tokens: np.ndarray, words: Vocabulary) -> np.ndarray:
 def encode(texts: list[str | None], tools: tuple) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The tokens of each text by both tokenizers; none for a text that is null or empty or that its tokens do not spell."""
     one, other, *words = tools
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
-    one.encode_special_tokens = True
     parts = [_parts(text) if text else [] for text in texts]
     flat = [part for text in parts for part in text]
-    ones = [np.array(found.ids, dtype=np.int64) for found in one.encode_batch_fast([" " + part for part in flat], add_special_tokens=False)]
+    ones = [one.encode_to_numpy(" " + part, disallowed_special=()).astype(np.int64) for part in flat]
     others = [np.array(found, dtype=np.int64) for found in other.encode(flat, num_threads=1)]
     nothing = np.zeros(0, dtype=np.int64)
     result: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
@@ -156,6 +163,13 @@ def link(ones: np.ndarray, others: np.ndarray, sizes: list[np.ndarray], tables:
     )
 
 
+def _decimals(most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers up to ``most``, at the right of their rows, and how many each has."""
+    numbers, width = np.arange(most + 1), len(str(most))
+    powers = 10 ** np.arange(width - 1, -1, -1)
+    return (48 + numbers[:, None] // powers % 10).astype(np.uint8), np.maximum((numbers[:, None] >= powers).sum(axis=1), 1)
+
+
 def _written(ones: np.ndarray, others: np.ndarray, links: Links) -> tuple[np.ndarray, np.ndarray]:
     """All groups as text, ``a1,a2|b1;a3|b2``, and where each group ends in it."""
     shut = np.flatnonzero(links.shut)
@@ -166,18 +180,16 @@ def _written(ones: np.ndarray, others: np.ndarray, links: Links) -> tuple[np.nda
     at_other = np.arange(len(others)) + np.repeat(upto[0], count[1])
     tokens = np.zeros(total, dtype=np.int64)
     tokens[at_one], tokens[at_other] = ones, others
-    width = len(str(int(tokens.max(initial=0))))
-    signs = np.full((total, width + 1), ord(","), dtype=np.uint8)
+    digits, count_digits = _decimals(int(tokens.max(initial=0)))
+    width = digits.shape[1]
     ends = upto[0] + upto[1] - 1
+    signs = np.full((total, width + 1), ord(","), dtype=np.uint8)
+    signs[:, :width] = digits[tokens]
     signs[ends - count[1], width] = ord("|")
     signs[ends, width] = ord(";")
-    used = np.ones((total, width + 1), dtype=bool)
-    rest = tokens
-    for column in range(width - 1, -1, -1):
-        used[:, column] = (rest > 0) | (column == width - 1)
-        signs[:, column] = 48 + rest % 10
-        rest = rest // 10
-    return signs[used], np.cumsum(used.sum(axis=1))[ends]
+    size = count_digits[tokens]
+    used = np.arange(width + 1) >= width - size[:, None]
+    return signs[used], np.cumsum(size + 1)[ends]
 
 
 def _token_dtype(tables: tuple) -> np.dtype:
@@ -297,10 +309,10 @@ def count_documents(tokens: DataFrame, tools, table) -> np.ndarray:
         levels, ordered = table.value
         counts = np.zeros(len(ordered), dtype=np.int64)
         for batch, pairs, _, first in _aligned(batches, tools.value[2:]):
-            hashes = hash_of(pairs, levels, ordered)
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(first))[hashes >= 0]
-            once = np.unique(rows * len(ordered) + hashes[hashes >= 0])
-            np.add.at(counts, once % max(len(ordered), 1), 1)
+            kinds = len(tools.value[2][2]) * len(tools.value[3][2])
+            once = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(first)) * kinds + pairs) % kinds
+            hashes = hash_of(once, levels, ordered)
+            np.add.at(counts, hashes[hashes >= 0], 1)
         yield pa.RecordBatch.from_arrays([pa.array([_packed(counts)], pa.binary())], ["counts"])
 
     def add(vectors: pa.Table) -> pa.Table:

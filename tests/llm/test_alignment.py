@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from factorlake.llm import alignment
 
@@ -48,7 +49,8 @@ def _walk(ones, others, tables):
 
 
 def _plain(texts):
-    one, other, *tables = alignment.load_tokenizers(*_files())
+    _, other, *tables = alignment.load_tokenizers(*_files())
+    one = Tokenizer.from_file(_files()[0])
     one.encode_special_tokens = True
     found = []
     for text in texts:
