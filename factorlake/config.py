@@ -8,6 +8,8 @@ developer's laptop, a unit test) gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -49,6 +51,13 @@ def warehouse_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/") + "/tables"
 
 
+def lasting_folder(spark: SparkSession, inputs: str) -> str:
+    """The folder of the tables kept for one folder of inputs, the same in every run."""
+    inputs = inputs.rstrip("/")
+    label = re.sub(r"[^A-Za-z0-9.]+", "_", inputs.rsplit("/", 1)[-1])
+    return f"{warehouse_root(spark)}/{label}-{hashlib.sha256(inputs.encode()).hexdigest()[:12]}"
+
+
 def new_run_folder(spark: SparkSession, prefix: str = "run") -> str:
     """A fresh folder name for one job run's tables (nothing is created until written)."""
     return f"{warehouse_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

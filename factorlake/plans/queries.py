@@ -3,8 +3,9 @@
 Every job takes ``(spark, root)`` where ``root`` holds ``listings.parquet``,
 ``statement_pages.parquet``, ``account_replies.parquet``,
 ``position_rows.parquet`` and ``quote_replies.parquet``. Jobs that store
-tables write them into a fresh folder under the session's warehouse (see
-:mod:`factorlake.config`) and return the stored rows read back.
+tables keep them in one folder for each ``root`` under the session's warehouse (see
+:mod:`factorlake.config`) and return the stored rows read back. The tables and the
+progress of streams last from run to run.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..config import new_run_folder
+from ..config import lasting_folder
 from ..operators import accounts, analytics, backtests, orders, ranking, rebalance, statements, universe
 from ..operators.joins import materialize_small
 from ..sources.tables import Inputs, scan_snapshot as _scan_snapshot
 from ..sources.warehouse import (
+    FUNDAMENTALS,
     HOLDINGS,
     PLAN_HISTORY,
+    RANKING_HISTORY,
     RANKINGS,
     REJECTED_REPLIES,
+    SMALL_CAPS,
     TRADE_PLAN,
     UNIVERSE_HISTORY,
     Warehouse,
@@ -29,8 +33,9 @@ from ..sources.warehouse import (
 from .strategy import Strategy
 
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(spark, new_run_folder(spark, name))
+def stored_tables(spark: SparkSession, root: str) -> Warehouse:
+    """The tables that the jobs keep for the inputs in ``root``."""
+    return Warehouse(spark, lasting_folder(spark, root))
 
 
 # --- universe --------------------------------------------------------------
@@ -38,9 +43,9 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 def build_universe(spark: SparkSession, root: str) -> DataFrame:
     """Small-cap universe per snapshot, stored as a history partitioned by snapshot."""
     s = Strategy(spark, root)
-    wh = _warehouse(spark, "universe")
-    wh.write_snapshots(s.universe, "universe", schemas.UNIVERSE)
-    return wh.read("universe", schemas.UNIVERSE)
+    wh = stored_tables(spark, root)
+    wh.write_snapshots(s.universe, SMALL_CAPS)
+    return wh.read(SMALL_CAPS)
 
 
 def eligible_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +101,7 @@ def collect_fundamentals(spark: SparkSession, root: str) -> DataFrame:
 def store_enriched_universe(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write each snapshot's enriched universe into the history; return the history read back."""
     s = Strategy(spark, root)
-    wh = warehouse or _warehouse(spark, "history")
+    wh = warehouse or stored_tables(spark, root)
     wh.write_snapshots(s.enriched, UNIVERSE_HISTORY)
     return wh.read(UNIVERSE_HISTORY)
 
@@ -137,20 +142,20 @@ def figure_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ranking ---------------------------------------------------------------
 
-def _rank_and_store(spark: SparkSession, root: str, division: str) -> DataFrame:
+def _rank_and_store(spark: SparkSession, root: str, division: str, table: str) -> DataFrame:
     s = Strategy(spark, root, division=division)
-    wh = _warehouse(spark, "rankings")
-    wh.replace(s.rankings, RANKINGS)
-    return wh.read(RANKINGS)
+    wh = stored_tables(spark, root)
+    wh.replace(s.rankings, table, schemas.RANKINGS)
+    return wh.read(table, schemas.RANKINGS)
 
 
 def rank_stocks(spark: SparkSession, root: str) -> DataFrame:
     """Rank every snapshot's universe and replace the stored rankings table."""
-    return _rank_and_store(spark, root, "real")
+    return _rank_and_store(spark, root, "real", RANKINGS)
 
 
 def rank_stocks_truncated(spark: SparkSession, root: str) -> DataFrame:
-    return _rank_and_store(spark, root, "truncate")
+    return _rank_and_store(spark, root, "truncate", "truncated_rankings")
 
 
 def value_ratios(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +269,7 @@ def load_balances(spark: SparkSession, root: str) -> DataFrame:
 def load_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Holdings of every run's latest replies, stored partitioned by snapshot."""
     s = Strategy(spark, root)
-    wh = _warehouse(spark, "holdings")
+    wh = stored_tables(spark, root)
     wh.write_snapshots(s.holdings, HOLDINGS)
     return wh.read(HOLDINGS)
 
@@ -275,7 +280,7 @@ def load_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_balance_replies(spark: SparkSession, root: str) -> DataFrame:
     """Chosen replies whose balance does not parse, written as a quarantine table."""
-    wh = _warehouse(spark, "quarantine")
+    wh = stored_tables(spark, root)
     wh.replace(accounts.rejected_balance_replies(Inputs(spark, root).account_replies), REJECTED_REPLIES)
     return wh.read(REJECTED_REPLIES)
 
@@ -363,9 +368,9 @@ def plan_rebalance(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], schemas.TRADE_PLAN)
     s = Strategy(spark, root, snapshot=latest)
-    wh = _warehouse(spark, "rebalance")
-    wh.write_snapshots(s.holdings, HOLDINGS, schemas.HOLDINGS)
-    s.holdings = wh.read(HOLDINGS, schemas.HOLDINGS)  # the plan reads them back rather than computing them again
+    wh = stored_tables(spark, root)
+    wh.write_snapshots(s.holdings, HOLDINGS, replaced=[latest])
+    s.holdings = wh.read(HOLDINGS).where(F.col("snapshot_id") == latest)  # the plan reads them back rather than computing them again
     wh.replace(accounts.rejected_balance_replies(s.replies), REJECTED_REPLIES)
     wh.replace(s.plan(), TRADE_PLAN)
     return wh.read(TRADE_PLAN)
@@ -374,7 +379,7 @@ def plan_rebalance(spark: SparkSession, root: str) -> DataFrame:
 def plan_rebalance_every_run(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Plans for every run with replies, stored partitioned by snapshot."""
     s = Strategy(spark, root)
-    wh = warehouse or _warehouse(spark, "plans")
+    wh = warehouse or stored_tables(spark, root)
     wh.write_snapshots(s.plan(), PLAN_HISTORY)
     return wh.read(PLAN_HISTORY)
 
@@ -442,14 +447,9 @@ def backtest_share_simulation(spark: SparkSession, root: str) -> DataFrame:
 # --- maintenance -----------------------------------------------------------
 
 def reset_derived_tables(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fill a warehouse, empty its derived tables, and report each table's remaining rows."""
-    wh = warehouse or _warehouse(spark, "reset")
-    s = Strategy(spark, root)
-    if warehouse is None:
-        wh.write_snapshots(s.enriched, UNIVERSE_HISTORY)
-        wh.replace(s.rankings, RANKINGS)
-        wh.write_snapshots(s.holdings, HOLDINGS)
-        wh.replace(s.plan(), TRADE_PLAN)
+    """Bring the universe history up to date, empty the tables derived from it, and count what each table holds."""
+    wh = warehouse or stored_tables(spark, root)
+    store_enriched_universe(spark, root, wh)
     wh.reset_derived_tables()
     counts = [
         wh.read(t).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
@@ -467,21 +467,26 @@ def rerun_snapshot(
     """Recompute one snapshot end to end, replacing only its stored partitions.
 
     Without a stamp the newest listing snapshot is rerun. Returns that
-    snapshot's rankings as stored.
+    snapshot's rankings as stored. A stamp that no listing has returns no rows and
+    changes nothing.
     """
     inp = Inputs(spark, root)
     if snapshot_id is None:
         snapshot_id = inp.listings.agg(F.max("snapshot_id")).first()[0]
-    wh = warehouse or _warehouse(spark, "rerun")
-    if snapshot_id is None:
+    wh = warehouse or stored_tables(spark, root)
+    s = Strategy(spark, root, snapshot=snapshot_id or "")
+    if s.listings.isEmpty():
         return spark.createDataFrame([], schemas.RANKINGS)
-    s = Strategy(spark, root, snapshot=snapshot_id)
+    only = F.col("snapshot_id") == F.lit(snapshot_id)
+    # each step reads what the one before has stored, so pages are parsed once
+    wh.write_snapshots(s.fundamentals, FUNDAMENTALS, replaced=[snapshot_id])
+    s.fundamentals = wh.read(FUNDAMENTALS).where(only)
     wh.write_snapshots(s.enriched, UNIVERSE_HISTORY, replaced=[snapshot_id])
-    wh.write_snapshots(s.fundamentals, "fundamentals", replaced=[snapshot_id])
-    wh.write_snapshots(s.rankings, "ranking_history", schemas.RANKINGS, replaced=[snapshot_id])
+    s.enriched = wh.read(UNIVERSE_HISTORY).where(only)
+    wh.write_snapshots(s.rankings, RANKING_HISTORY, replaced=[snapshot_id])
+    s.rankings = wh.read(RANKING_HISTORY).where(only)
     wh.write_snapshots(s.plan(), PLAN_HISTORY, replaced=[snapshot_id])
-    only = F.col("snapshot_id") == F.lit(snapshot_id)
-    return wh.read("ranking_history", schemas.RANKINGS).where(only)
+    return s.rankings
 
 
 def cheapest_small_caps(spark: SparkSession, root: str) -> DataFrame:
@@ -492,47 +497,48 @@ def cheapest_small_caps(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------
 
-def _stream_job(spark: SparkSession, root: str):
+def _stream_job(spark: SparkSession, root: str, name: str):
+    """A stream whose tables and progress last, so that a later run goes on where this one stops."""
     from ..streaming.jobs import StreamJob
 
-    return StreamJob(spark, root)
+    return StreamJob(spark, root, f"{lasting_folder(spark, root)}/streams/{name}")
 
 
 def stream_statement_pages(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored pages and keep the latest fetch's figures per snapshot and code."""
     from ..streaming import jobs as streams
 
-    return streams.stream_statement_pages(_stream_job(spark, root))
+    return streams.stream_statement_pages(_stream_job(spark, root, "statement_pages"))
 
 
 def stream_quote_replies(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming import jobs as streams
 
-    return streams.stream_quote_replies(_stream_job(spark, root))
+    return streams.stream_quote_replies(_stream_job(spark, root, "quote_replies"))
 
 
 def stream_account_replies(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming import jobs as streams
 
-    return streams.stream_account_replies(_stream_job(spark, root))
+    return streams.stream_account_replies(_stream_job(spark, root, "account_replies"))
 
 
 def stream_listing_universe(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming import jobs as streams
 
-    return streams.stream_listing_universe(_stream_job(spark, root))
+    return streams.stream_listing_universe(_stream_job(spark, root, "listing_universe"))
 
 
 def stream_position_rows(spark: SparkSession, root: str) -> DataFrame:
     from ..streaming import jobs as streams
 
-    return streams.stream_position_rows(_stream_job(spark, root))
+    return streams.stream_position_rows(_stream_job(spark, root, "position_rows"))
 
 
 def stream_trade_plans(spark: SparkSession, root: str) -> DataFrame:
     """Rank in batch, store the rankings, then stream replies, lines and quotes into plans."""
     from ..streaming import jobs as streams
 
-    job = _stream_job(spark, root)
+    job = _stream_job(spark, root, "trade_plans")
     job.wh.replace(Strategy(spark, root).rankings, RANKINGS)
     return streams.stream_trade_plans(job, job.wh.read(RANKINGS))

@@ -11,11 +11,13 @@ columns are bound by header *name* per file, never by position:
    position of every named column (one small row per file);
 3. the other records pick their fields by those positions and are cast to types.
 
-A file that lacks a required column fails the read with its path.
+A file that lacks a required column, or has no line at all, fails the read with its path.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,11 @@ def _widest(spark: SparkSession, folder: str) -> int:
     return (lines.agg(F.max(commas)).first()[0] or 0) + 1
 
 
+def _plain_path(file: str) -> str:
+    """A file's path in one spelling: Spark writes local ones as ``file:/`` or ``file:///``."""
+    return re.sub(":/+", ":/", file, count=1)
+
+
 def read_listing_csv(spark: SparkSession, folder: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Typed listing rows of every CSV file under ``folder``, bound to columns by header name."""
     # Legacy charsets (EUC-KR among them) are accepted by the CSV reader only with this flag,
@@ -88,11 +95,13 @@ def read_listing_csv(spark: SparkSession, folder: str, encoding: str = DEFAULT_E
         ],
     )
     required = [F.col(f"_pos_{c}") for _, c, _ in HEADER_COLUMNS if c in OUTPUT_COLUMNS]
-    missing = headers.where(F.array_contains(F.array(*required), 0)).select("_file").limit(20).collect()
+    complete = headers.where(~F.array_contains(F.array(*required), 0)).select("_file").collect()
+    # a file without a line gives no row at all, but it is listed
+    missing = sorted({_plain_path(file) for file in raw.inputFiles()} - {_plain_path(row[0]) for row in complete})
     if missing:
         raise ValueError(
             "listing files miss required columns "
-            f"({', '.join(REQUIRED_HEADERS)}): {', '.join(r[0] for r in missing)}"
+            f"({', '.join(REQUIRED_HEADERS)}): {', '.join(missing[:20])}"
         )
     data = raw.join(headers, "_file").where("not _cells <=> _header")
     typed = {c: t for _, c, t in HEADER_COLUMNS}

@@ -1,14 +1,19 @@
 """Stored tables of the strategy: universe history, rankings, holdings, plans.
 
-Plain Parquet folders. Histories are partitioned by ``snapshot_id`` and written
-with dynamic partition overwrite, so rewriting a snapshot replaces exactly that
-snapshot's folder and leaves the others alone; a job stopped half-way and run
-again converges to the same stored rows. Derived tables that hold only the
-latest result are replaced whole by a static overwrite. Reads always apply the
-declared schema, so a partition column comes back as a string, not a number.
-
-Writers assume one writer per table and never overwrite a table that the same
-plan reads (callers write a result, then read it back).
+Plain Parquet folders that last from run to run. Histories are partitioned by
+``snapshot_id`` and written with dynamic partition overwrite, so rewriting a
+snapshot replaces exactly that snapshot's folder and leaves the others alone; a
+job stopped half-way and run again converges to the same stored rows. Reads always
+apply the declared schema, so a partition column comes back as a string, not a number.
+
+Derived tables that hold only the latest result are replaced whole. Each table has
+two folders: a new version is written to the one that is not in use, and a marker with
+the version's number then puts it in use. A job stopped while writing leaves the
+old version in place, and a plan may read the table that it replaces. A version
+stays readable until the next but one is written.
+
+Writers assume one writer per table. A history's snapshots must not be overwritten by a
+plan that reads them (callers write a result, then read it back).
 """
 
 from __future__ import annotations
@@ -20,18 +25,22 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..config import ensure_checkpoint_dir
 
+SMALL_CAPS = "small_caps"
 UNIVERSE_HISTORY = "universe"
 FUNDAMENTALS = "fundamentals"
 RANKINGS = "rankings"
+RANKING_HISTORY = "ranking_history"
 HOLDINGS = "holdings"
 TRADE_PLAN = "trade_plan"
 PLAN_HISTORY = "plan_history"
 REJECTED_REPLIES = "rejected_replies"
 
 TABLE_SCHEMAS = {
+    SMALL_CAPS: schemas.UNIVERSE,
     UNIVERSE_HISTORY: schemas.ENRICHED_UNIVERSE,
     FUNDAMENTALS: schemas.FUNDAMENTALS,
     RANKINGS: schemas.RANKINGS,
+    RANKING_HISTORY: schemas.RANKINGS,
     HOLDINGS: schemas.HOLDINGS,
     TRADE_PLAN: schemas.TRADE_PLAN,
     PLAN_HISTORY: schemas.TRADE_PLAN,
@@ -42,6 +51,10 @@ TABLE_SCHEMAS = {
 DERIVED_TABLES = (RANKINGS, HOLDINGS, TRADE_PLAN)
 
 
+# Tables partitioned by snapshot.
+HISTORIES = (SMALL_CAPS, UNIVERSE_HISTORY, FUNDAMENTALS, RANKING_HISTORY, HOLDINGS, PLAN_HISTORY)
+
+
 class Warehouse:
     """A folder of stored tables."""
 
@@ -49,14 +62,23 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _located(self, path: str):
+        """A path and its file system, as Hadoop objects."""
+        located = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return located, located.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def version(self, table: str) -> int:
+        """Number of the version in use: how often the table has been replaced."""
+        markers, files = self._located(f"{self.root}/{table}/_versions")
+        return max((int(one.getPath().getName()) for one in files.listStatus(markers)), default=0) if files.exists(markers) else 0
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Folder of the version in use."""
+        return f"{self.root}/{table}/{self.version(table) % 2}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        path, files = self._located(self.path(table))
+        return files.exists(path)
 
     def write_snapshots(
         self, df: DataFrame, table: str, schema: T.StructType | None = None, replaced: list[str] | None = None
@@ -82,10 +104,15 @@ class Warehouse:
         )
 
     def replace(self, df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
-        """Replace a whole table in one write."""
+        """Replace a whole table; until its new version is complete, the old one stays in use."""
         schema = schema or TABLE_SCHEMAS.get(table)
         out = df.select(*schemas.columns(schema)) if schema is not None else df
-        out.write.mode("overwrite").parquet(self.path(table))
+        number = self.version(table) + 1
+        out.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.root}/{table}/{number % 2}", partitionBy="snapshot_id" if table in HISTORIES else None
+        )
+        marker, files = self._located(f"{self.root}/{table}/_versions/{number}")
+        files.mkdirs(marker)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a stored table back with its declared schema (empty if never written)."""

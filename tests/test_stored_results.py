@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from factorlake.sources.listing_csv import REQUIRED_HEADERS, read_listing_csv
 from factorlake.sources.statement_html import read_text_table
@@ -32,6 +33,31 @@ def test_missing_required_column_fails(spark, scratch, missing):
         read_listing_csv(spark, scratch)
 
 
+def test_empty_file_fails_and_is_named(spark, scratch):
+    _listing(scratch, list(VALUES))
+    other = os.path.join(scratch, "snapshot_id=202402020900")
+    os.makedirs(other)
+    open(os.path.join(other, "empty.csv"), "w").close()
+    with pytest.raises(ValueError, match="snapshot_id=202402020900/empty.csv"):
+        read_listing_csv(spark, scratch)
+
+
+def test_a_table_stays_while_its_next_version_fails(spark, scratch):
+    stored = Warehouse(spark, scratch)
+    schema = spark.createDataFrame([], "code string").schema
+    rows = lambda: [row.code for row in stored.read("codes", schema).collect()]
+    assert rows() == []
+    for codes in (["a"], ["b"], ["c"]):
+        stored.replace(spark.createDataFrame([(code,) for code in codes], schema), "codes", schema)
+        assert rows() == codes
+    broken = spark.range(4, numPartitions=4).select(F.when(F.col("id") < 3, "x").otherwise(F.raise_error(F.lit("stop"))).alias("code"))
+    with pytest.raises(Exception, match="stop"):
+        stored.replace(broken, "codes", schema)
+    assert rows() == ["c"]
+    stored.replace(stored.read("codes", schema).union(stored.read("codes", schema)), "codes", schema)
+    assert rows() == ["c", "c"]
+
+
 def test_empty_result_replaces_the_old_snapshot(spark, scratch):
     stored = Warehouse(spark, scratch)
     schema = "snapshot_id string, code string"
