@@ -57,10 +57,14 @@ def snapshot_start(snapshot_id) -> Column:
     return F.to_timestamp_ntz(_col(snapshot_id), F.lit("yyyyMMddHHmm"))
 
 
+def read_metric(c) -> Column:
+    """Read a statement figure: drop thousands commas, truncate toward zero, null when unreadable."""
+    return F.regexp_replace(F.trim(_col(c)), ",", "").try_cast("decimal(38,10)").try_cast("bigint")
+
+
 def parse_metric(c) -> Column:
-    """Read a statement figure: drop thousands commas, truncate toward zero, 0 when unreadable."""
-    cleaned = F.regexp_replace(F.trim(_col(c)), ",", "")
-    return F.coalesce(cleaned.try_cast("decimal(38,10)").try_cast("bigint"), F.lit(0).cast("bigint"))
+    """Read a statement figure as :func:`read_metric` does, but as 0 when unreadable."""
+    return F.coalesce(read_metric(c), F.lit(0).cast("bigint"))
 
 
 def parse_broker_int(c) -> Column:

@@ -22,6 +22,7 @@ from ..functions.scalars import (
     WON_UNIT,
     flag_incomplete,
     parse_metric,
+    read_metric,
     strip_unit,
 )
 from ..config import ship_by_value
@@ -38,6 +39,12 @@ LABELS = {"eps": "EPS", "bps": "BPS", "cfps": "CFPS", "sps": "SPS"}
 
 PAGE_KEYS = ["snapshot_id", "code", "fetched_at"]
 
+# Columns that a page's table is read into.
+PAGE_COLUMNS = ("error_page", "text_tables", "header", "rows")
+
+# Mark of a period whose figures are estimates.
+ESTIMATE = "(E)"
+
 
 def distinct_fetches(pages: DataFrame) -> DataFrame:
     """One row per stored fetch (snapshot, code, fetch time); stored copies are identical."""
@@ -71,7 +78,7 @@ def fetch_counts(pages: DataFrame) -> DataFrame:
 
 
 def read_statement_tables(fetches: DataFrame, table_index: int = TABLE_INDEX) -> DataFrame:
-    """Add ``error_page``, ``text_tables`` and ``rows`` (body rows of the figures table).
+    """Add ``error_page``, ``text_tables``, and ``header`` and ``rows`` (last header row and body rows of the figures table).
 
     The page is cleaned with Spark expressions first and handed to the Python
     helper in Arrow batches; only the key columns come back with the rows.
@@ -84,6 +91,7 @@ def read_statement_tables(fetches: DataFrame, table_index: int = TABLE_INDEX) ->
     ship_by_value(statement_html)
     out_fields = [f for f in prepared.schema.fields if f.name != "html"] + [
         T.StructField("text_tables", T.IntegerType(), True),
+        T.StructField("header", T.ArrayType(T.StringType()), True),
         T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType())), True),
     ]
     return prepared.mapInArrow(
@@ -96,6 +104,17 @@ def _figure_row(label: str):
     return F.get(F.filter("rows", lambda r: F.get(r, 0) == wanted), 0)
 
 
+def _page_status(layout_ok):
+    """How far a page can be read, from its parsed columns."""
+    return (
+        F.when(F.col("error_page"), F.lit("error_page"))
+        .when(F.col("rows").isNull(), F.lit("no_table"))
+        .when(F.size("rows") < MIN_BODY_ROWS, F.lit("short_table"))
+        .when(~layout_ok, F.lit("bad_layout"))
+        .otherwise(F.lit(STATUS_OK))
+    )
+
+
 def page_figures(parsed: DataFrame) -> DataFrame:
     """Status, body row count, value column count and the four figures of parsed pages."""
     figure_rows = {f: _figure_row(LABELS[f]) for f in FIGURES}
@@ -104,14 +123,7 @@ def page_figures(parsed: DataFrame) -> DataFrame:
     for f in FIGURES:
         layout_ok = layout_ok & F.coalesce(F.size(f"_{f}_row") > VALUE_OFFSET, F.lit(False))
     body = F.size("rows")
-    status = (
-        F.when(F.col("error_page"), F.lit("error_page"))
-        .when(F.col("rows").isNull(), F.lit("no_table"))
-        .when(body < MIN_BODY_ROWS, F.lit("short_table"))
-        .when(~layout_ok, F.lit("bad_layout"))
-        .otherwise(F.lit(STATUS_OK))
-    )
-    df = df.withColumn("status", status)
+    df = df.withColumn("status", _page_status(layout_ok))
     readable = F.col("status").isin(STATUS_OK, "bad_layout")
     figures = [
         F.when(readable, parse_metric(F.get(f"_{f}_row", VALUE_OFFSET)))
@@ -122,7 +134,7 @@ def page_figures(parsed: DataFrame) -> DataFrame:
     ]
     parsed_ok = ~F.col("status").isin("error_page", "no_table")
     return df.select(
-        *[c for c in parsed.columns if c not in ("rows", "text_tables", "error_page")],
+        *[c for c in parsed.columns if c not in PAGE_COLUMNS],
         "status",
         F.when(parsed_ok, body).cast("int").alias("body_rows"),
         F.when(parsed_ok, F.size("_eps_row") - 1).cast("int").alias("value_cols"),
@@ -203,6 +215,43 @@ def enrich_universe(universe: DataFrame, fundamentals: DataFrame) -> DataFrame:
     )
 
 
+def fundamentals_history(pages: DataFrame) -> DataFrame:
+    """Every figure of every fiscal period that any stored page names: its latest and its first published value.
+
+    The last header row names the periods of the value columns; of two columns with one name the
+    first counts. Blank and unreadable cells are no values, a written 0 is one. ``estimate`` says
+    whether the latest value's page marked the period as an estimate, ``fetches`` how many distinct fetches
+    have a value. Pages fetched at one time are ranked by snapshot, the greatest first.
+
+    Pages are parsed where they lie, stored copies included, so that only figures are shuffled.
+    """
+    parsed = read_statement_tables(pages.select(*PAGE_KEYS, "html")).where(
+        _page_status(F.lit(True)).isin(STATUS_OK, "bad_layout")
+    )
+    rows = F.array(*[F.struct(F.lit(f).alias("figure"), _figure_row(LABELS[f]).alias("cells")) for f in FIGURES])
+    names = F.transform("header", lambda name: F.trim(F.replace(name, F.lit(ESTIMATE), F.lit(""))))
+    figures = (
+        parsed.select(*PAGE_KEYS, "header", names.alias("periods"), F.explode(rows).alias("row"))
+        .where("row.cells is not null")
+        .select(*PAGE_KEYS, "header", "periods", "row.figure", "row.cells", F.posexplode("periods").alias("at", "period"))
+        .where("at > 0 and period <> '' and at = array_position(slice(periods, 2, size(periods)), period)")
+        .select(
+            *PAGE_KEYS, "figure", "period",
+            F.contains(F.get("header", "at"), F.lit(ESTIMATE)).alias("estimate"),
+            read_metric(F.get("cells", "at")).alias("value"),
+        )
+        .where("value is not null")
+    )
+    age = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("fetched_at"))
+    return figures.groupBy("code", "period", "figure").agg(
+        F.max_by(F.struct("value", "estimate", "fetched_at"), F.struct("fetched_at", "snapshot_id")).alias("latest"),
+        F.max_by("value", F.struct(age, "snapshot_id")).alias("first_value"),
+        F.count_distinct("snapshot_id", "fetched_at").alias("fetches"),
+    ).select("code", "period", "figure", "latest.*", "first_value", "fetches").select(
+        "code", "period", "figure", "value", "estimate", "fetched_at", "first_value", "fetches"
+    )
+
+
 def page_refetch_changes(pages: DataFrame) -> DataFrame:
     """Stocks refetched within a snapshot whose figures or status changed from first to last fetch.
 

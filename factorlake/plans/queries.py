@@ -132,6 +132,10 @@ def page_refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     return statements.page_refetch_changes(Inputs(spark, root).statement_pages)
 
 
+def fundamentals_history(spark: SparkSession, root: str) -> DataFrame:
+    return statements.fundamentals_history(Inputs(spark, root).statement_pages)
+
+
 def late_pages(spark: SparkSession, root: str) -> DataFrame:
     return statements.late_pages(Inputs(spark, root).statement_pages)
 
@@ -535,6 +539,12 @@ def stream_position_rows(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_position_rows(_stream_job(spark, root, "position_rows"))
 
 
+def stream_fills_into_holdings(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import jobs as streams
+
+    return streams.stream_fills_into_holdings(_stream_job(spark, root, "fills_into_holdings"))
+
+
 def stream_trade_plans(spark: SparkSession, root: str) -> DataFrame:
     """Rank in batch, store the rankings, then stream replies, lines and quotes into plans."""
     from ..streaming import jobs as streams

@@ -225,6 +225,20 @@ WHERE reported_count <> line_count OR reported_value <> line_value"""
 
 LOAD_HOLDINGS = "WITH " + LINES + "\nSELECT * FROM holdings"
 
+STREAM_FILLS_INTO_HOLDINGS = "WITH " + LINES + """,
+moved AS (
+  SELECT e.snapshot_id, e.account_id, e.code,
+         sum(filled_qty) FILTER (WHERE side = '매수') AS bought, sum(filled_qty) FILTER (WHERE side = '매도') AS sold
+  FROM (SELECT DISTINCT ON (order_id, fill_no) * FROM execution_replies) e
+  LEFT JOIN ch ON ch.snapshot_id = e.snapshot_id AND ch.account_id = e.account_id
+  WHERE ch.received_at IS NULL OR e.executed_at > ch.received_at
+  GROUP BY ALL
+)
+SELECT snapshot_id, account_id, code, coalesce(held_qty, 0) AS held_qty,
+       coalesce(bought, 0)::BIGINT AS bought_qty, coalesce(sold, 0)::BIGINT AS sold_qty,
+       (coalesce(held_qty, 0) + coalesce(bought, 0) - coalesce(sold, 0))::BIGINT AS current_qty
+FROM holdings FULL JOIN moved USING (snapshot_id, account_id, code)"""
+
 HOLDINGS_CONCENTRATION = "WITH " + LINES + """
 SELECT snapshot_id, account_id, count(*) AS positions, sum(held_qty * price)::BIGINT AS total_value,
        arg_min(code, (-(held_qty * price), code)) AS top_code,
@@ -335,17 +349,19 @@ def _cell_text(expr: str) -> str:
     return f"trim(regexp_replace({text}, '\\s+', ' ', 'g'))"
 
 
+# Cell texts of a table row ``r``.
+_ROW_CELLS = (
+    "list_transform(regexp_extract_all(r, '(?s)<t[dh](?:\\s[^>]*)?>(.*?)</t[dh]>', 1), "
+    f"lambda c: {_cell_text('c')})"
+)
+
+
 def page_figures_cte(source: str, name: str) -> str:
     """CTEs reading the figures table of every page in ``source`` into ``name``.
 
     ``source`` has (snapshot_id, code, fetched_at, html) plus any extra columns,
     which are carried through.
     """
-    row_cells = (
-        "list_transform(regexp_extract_all(r, '(?s)<t[dh](?:\\s[^>]*)?>(.*?)</t[dh]>', 1), "
-        f"lambda c: {_cell_text('c')})"
-    )
-
     def figure(lab: str) -> str:
         return f"list_filter(body, lambda r: r[1] = '{lab}{EXPAND}')[1]"
 
@@ -369,8 +385,8 @@ def page_figures_cte(source: str, name: str) -> str:
   SELECT *,
     CASE WHEN len(tables) < 4 THEN NULL
          WHEN contains(tables[4], '<thead')
-           THEN list_transform(string_split(split_part(tables[4], '</thead>', 2), '<tr')[2:], lambda r: {row_cells})
-         ELSE list_transform(string_split(tables[4], '<tr')[2:], lambda r: {row_cells}) END AS all_rows,
+           THEN list_transform(string_split(split_part(tables[4], '</thead>', 2), '<tr')[2:], lambda r: {_ROW_CELLS})
+         ELSE list_transform(string_split(tables[4], '<tr')[2:], lambda r: {_ROW_CELLS}) END AS all_rows,
     contains(coalesce(tables[4], ''), '<thead') AS has_thead,
     list_transform(string_split(coalesce(tables[4], ''), '<tr')[2:], lambda r: contains(r, '<td')) AS has_td
   FROM {name}_t
@@ -427,6 +443,40 @@ CLASSIFY_STATEMENT_PAGES = (
     + "\nSELECT snapshot_id, code, fetched_at, status, body_rows, value_cols FROM cf"
 )
 
+FUNDAMENTALS_HISTORY = (
+    "WITH hp AS (SELECT DISTINCT snapshot_id, code, fetched_at, html FROM statement_pages),"
+    + page_figures_cte("hp", "hf")
+    + f""",
+heads AS (
+  SELECT snapshot_id, code, fetched_at,
+         unnest([{{'figure': 'eps', 'cells': eps_row}}, {{'figure': 'bps', 'cells': bps_row}},
+                 {{'figure': 'cfps', 'cells': cfps_row}}, {{'figure': 'sps', 'cells': sps_row}}], recursive := true),
+         CASE WHEN has_thead
+              THEN list_transform(string_split(split_part(tables[4], '</thead>', 1), '<tr')[2:], lambda r: {_ROW_CELLS})[-1]
+              ELSE all_rows[list_position(has_td, true) - 1] END AS header
+  FROM hf_s WHERE status IN ('ok', 'bad_layout')
+),
+columns AS (
+  SELECT *, unnest(range(2, len(header) + 1)) AS nth FROM heads WHERE cells IS NOT NULL
+),
+named AS (
+  SELECT *, trim(replace(header[nth], '(E)', '')) AS period, contains(header[nth], '(E)') AS estimate,
+         CAST(trunc(TRY_CAST(replace(trim(cells[nth]), ',', '') AS DECIMAL(38,10))) AS BIGINT) AS value
+  FROM columns
+),
+published AS (
+  SELECT * FROM named WHERE period <> ''
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id, code, fetched_at, figure, period ORDER BY nth) = 1
+)
+SELECT code, period, figure,
+       arg_max(value, (fetched_at, snapshot_id)) AS value,
+       arg_max(estimate, (fetched_at, snapshot_id)) AS estimate,
+       max(fetched_at) AS fetched_at,
+       arg_max(value, (-epoch_us(fetched_at), snapshot_id)) AS first_value,
+       count(DISTINCT (snapshot_id, fetched_at)) AS fetches
+FROM published WHERE value IS NOT NULL GROUP BY code, period, figure"""
+)
+
 PER_SHARE_FIGURES = (
     "WITH " + LATEST_PAGES + "," + page_figures_cte("lp", "psf")
     + """
@@ -1006,6 +1056,7 @@ def oracle_queries() -> dict[str, str]:
         "rank_return_correlation": RANK_RETURN_CORRELATION,
         "backtest_equal_weight": BACKTEST_EQUAL_WEIGHT,
         "page_refetch_changes": PAGE_REFETCH_CHANGES,
+        "fundamentals_history": FUNDAMENTALS_HISTORY,
         "sector_breakdown": SECTOR_BREAKDOWN,
         "realized_gains": REALIZED_GAINS,
         "trade_capacity": TRADE_CAPACITY,

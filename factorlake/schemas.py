@@ -161,6 +161,16 @@ HOLDINGS = struct(
     ("price", L),
 )
 
+CURRENT_HOLDINGS = struct(
+    ("snapshot_id", S),
+    ("account_id", S),
+    ("code", S),
+    ("held_qty", L),
+    ("bought_qty", L),
+    ("sold_qty", L),
+    ("current_qty", L),
+)
+
 TRADE_PLAN = struct(
     ("snapshot_id", S),
     ("account_id", S),

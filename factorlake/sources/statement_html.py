@@ -214,22 +214,27 @@ def _expand(rows: list[list[tuple[bool, str, int, int]]]) -> list[list[str]]:
     return out
 
 
-def body_rows(table: _Table) -> list[list[str]]:
-    """Body rows of a table as cell texts: header-section rows and leading all-<th> rows excluded."""
+def split_rows(table: _Table) -> tuple[list[list[str]], list[list[str]]]:
+    """Header rows and body rows of a table as cell texts: the header is its header section or the leading all-<th> rows."""
     has_thead = any(in_head for in_head, _ in table.rows)
     if has_thead:
-        rows = [cells for in_head, cells in table.rows if not in_head]
-        return _expand(rows)
+        return tuple(_expand([cells for in_head, cells in table.rows if in_head == part]) for part in (True, False))
     rows = [cells for _, cells in table.rows]
     header = 0
     while header < len(rows) and rows[header] and all(is_th for is_th, *_ in rows[header]):
         header += 1
     # Spans are laid out over the whole table so a header rowspan still shifts body cells.
-    return _expand(rows)[header:]
+    grid = _expand(rows)
+    return grid[:header], grid[header:]
 
 
 def read_text_table(html: str, table_index: int = 3) -> tuple[int, list[list[str]] | None]:
     """Return (number of text-bearing tables, body rows of the table at ``table_index``)."""
+    count, table = _text_table(html, table_index)
+    return count, table and split_rows(table)[1]
+
+
+def _text_table(html: str, table_index: int) -> tuple[int, _Table | None]:
     parser = _TableCollector()
     try:
         parser.feed(html)
@@ -239,7 +244,7 @@ def read_text_table(html: str, table_index: int = 3) -> tuple[int, list[list[str
     tables = [t for t in parser.tables if t.has_text]
     if len(tables) <= table_index:
         return len(tables), None
-    return len(tables), body_rows(tables[table_index])
+    return len(tables), tables[table_index]
 
 
 ROWS_TYPE = pa.list_(pa.list_(pa.string()))
@@ -248,7 +253,7 @@ ROWS_TYPE = pa.list_(pa.list_(pa.string()))
 def extract_batches(
     batches: Iterator[pa.RecordBatch], table_index: int = 3
 ) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: adds ``text_tables`` and ``rows`` for every page of a batch.
+    """``mapInArrow`` body: adds ``text_tables``, ``header`` (the last header row) and ``rows`` for every page of a batch.
 
     Pages flagged ``error_page`` are passed through unparsed. The ``html``
     column is dropped from the output so it never travels further.
@@ -258,18 +263,22 @@ def extract_batches(
         htmls = batch.column(names.index("html")).to_pylist()
         errors = batch.column(names.index("error_page")).to_pylist()
         counts: list[int | None] = []
+        headers: list[list[str] | None] = []
         rows: list[list[list[str]] | None] = []
         for html, err in zip(htmls, errors):
             if err or html is None:
                 counts.append(None)
+                headers.append(None)
                 rows.append(None)
                 continue
-            n, body = read_text_table(html, table_index)
+            n, table = _text_table(html, table_index)
+            header, body = split_rows(table) if table else (None, None)
             counts.append(n)
+            headers.append(header[-1] if header else None)
             rows.append(body)
         keep = [batch.column(i) for i, n in enumerate(names) if n != "html"]
         keep_names = [n for n in names if n != "html"]
         yield pa.RecordBatch.from_arrays(
-            keep + [pa.array(counts, type=pa.int32()), pa.array(rows, type=ROWS_TYPE)],
-            names=keep_names + ["text_tables", "rows"],
+            keep + [pa.array(counts, pa.int32()), pa.array(headers, ROWS_TYPE.value_type), pa.array(rows, ROWS_TYPE)],
+            names=keep_names + ["text_tables", "header", "rows"],
         )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from factorlake.operators.statements import extract_statement_table
+from factorlake.operators.statements import extract_statement_table, fundamentals_history
 
 T0 = dt.datetime(2024, 1, 2, 9, 0)
 
@@ -55,3 +55,28 @@ def test_extract_statement_table_rows(spark):
         ("000001", 2, 3, ("BPS", "N/A", "7")),
         ("000003", None, 0, None),
     ]
+
+
+def _history_page(header: list[str], eps: list[str]) -> str:
+    """A readable page with one figure row and 22 others."""
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(22))
+    names = "".join(f"<th>{name}</th>" for name in ["IFRS", *header])
+    cells = "".join(f"<td>{cell}</td>" for cell in eps)
+    label = "EPS(원)계산에 참여한 계정 펼치기"
+    return f"{_filler(0)}{_filler(1)}{_filler(2)}<table><tr>{names}</tr><tr><th>{label}</th>{cells}</tr>{rows}</table>"
+
+
+def test_history_keeps_the_latest_and_the_first_value_of_each_period(spark):
+    later = T0.replace(day=5)
+    pages = [
+        ("a", "000001", T0, _history_page(["2022/12", "2023/12(E)", "2024/12(E)"], ["1,000", "-5.9", ""])),
+        ("a", "000001", T0, _history_page(["2022/12", "2023/12(E)", "2024/12(E)"], ["1,000", "-5.9", ""])),
+        ("b", "000001", T0, _history_page(["2022/12", "2023/12"], ["2,000", "N/A"])),
+        ("b", "000001", later, _history_page(["2023/12", "2023/12", "2024/12(E)"], ["0", "77", "-"])),
+        ("b", "000002", later, "error2.htm"),
+    ]
+    pages = spark.createDataFrame(pages, "snapshot_id string, code string, fetched_at timestamp_ntz, html string")
+    assert sorted(map(tuple, fundamentals_history(pages).collect())) == [
+        ("000001", "2022/12", "eps", 2000, False, T0, 2000, 2),
+        ("000001", "2023/12", "eps", 0, False, later, -5, 2),
+    ]
