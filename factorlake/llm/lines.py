@@ -3,12 +3,18 @@
 Two lines within ``edits`` edits of each other share one of ``edits + 1`` segments
 that the shorter one is cut into, at nearly the same place. So every line is entered
 under its own segments, looks for those of each length that it could match, and the
-pairs that meet are checked by their edit distance. Everything runs as DataFrame
-operations.
+pairs that meet are checked by their edit distance, worked out for all places of a narrow
+band at once. Everything runs as DataFrame operations.
+
+Lines that meet under one key are first compared with the commonest of them. Those close
+to it are linked through it and need no comparison with each other, so a line with many
+variants costs one comparison for each of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,35 +84,80 @@ def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.join(wanted, "id", "left_semi").select("id", "line").distinct()
 
 
+def within_edits(one: Column, other: Column, edits: int) -> Column:
+    """Whether two arrays of characters are at most ``edits`` edits apart.
+
+    Bit ``d`` of a level's number says that some beginning of ``other``, ``d - edits`` characters longer than
+    what has been read of ``one``, can be reached with as many edits as the level's number. One
+    step reads a character of ``one`` for the whole band.
+    """
+    band = (1 << 2 * edits + 1) - 1
+    either = lambda bits: reduce(lambda some, more: some.bitwiseOR(more), bits)
+    equal = F.transform(
+        one,
+        lambda sign, at: either(
+            [F.when(F.get(other, at + shift - edits) == sign, 1 << shift).otherwise(0) for shift in range(2 * edits + 1)]
+        ),
+    )
+
+    def step(levels: Column, equal: Column) -> Column:
+        reached = []
+        for level in range(edits + 1):
+            now = levels[f"l{level}"].bitwiseAND(equal)
+            if level:
+                fewer = levels[f"l{level - 1}"]
+                now = either([now, fewer, F.shiftright(fewer, 1), F.shiftleft(reached[-1], 1).bitwiseAND(F.lit(band))])
+            reached.append(now)
+        return F.struct(*[now.alias(f"l{level}") for level, now in enumerate(reached)])
+
+    start = F.struct(*[F.lit(((1 << level + 1) - 1) << edits).alias(f"l{level}") for level in range(edits + 1)])
+    longer = F.size(other) - F.size(one)
+    last = F.aggregate(equal, start, step)[f"l{edits}"]
+    return (F.abs(longer) <= edits) & (F.call_function("shiftright", last, longer + edits).bitwiseAND(F.lit(1)) == 1)
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The ``(id, other)`` pairs whose lines are near; their letters tell most others apart before a text is fetched."""
+    marks, others = texts.select("id", "marks"), texts.select(F.col("id").alias("other"), F.col("marks").alias("other_marks"))
+    alike = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2 * edits
+    likely = pairs.join(marks, "id").join(others, "other").where(alike).select("id", "other").distinct()
+    signs = texts.select("id", "signs")
+    met = likely.join(signs, "id").join(signs.toDF("other", "other_signs"), "other")
+    return met.where(within_edits(F.col("signs"), F.col("other_signs"), edits)).select("id", "other")
+
+
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """``(a, b)`` ids of different lines at most ``edits`` edits apart.
+    """``(a, b)`` ids of different lines at most ``edits`` edits apart: enough of them to tie each class together.
 
-    Lines under one key are compared block by block where they are many. The letters
-    of two lines tell most false pairs apart; the distance is worked out once for
-    each pair that is left.
+    Where several lines are entered under one key, the commonest is its hub. All lines
+    that meet there are compared with the hub. After that only pairs of which one line is not
+    near the hub are compared, block by block where they are many.
     """
-    entered = lines.select("id", F.explode(segment_keys(F.col("line"), edits)).alias("key")).distinct()
+    entered = lines.select("id", F.explode(segment_keys(F.col("line"), edits)).alias("key")).groupBy("id", "key").count()
     asked = lines.select(F.col("id").alias("other"), F.explode(probe_keys(F.col("line"), edits)).alias("key")).distinct()
-    keys = entered.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("one"))
-    met = asked.join(keys, "key").where("n > 1 or one <> other")
-    met = met.select("key", "other", F.ceil(F.col("n") / CROWD).cast("int").alias("blocks")).checkpoint()
-    members = entered.join(met.select("key", "blocks").distinct(), "key")
-    members = members.select("key", "id", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")).checkpoint()
-    texts = texts_of(lines, members.select("id").union(met.select("other")).distinct().checkpoint())
-    texts = texts.withColumn("marks", letter_marks(F.col("line"))).checkpoint()
-    askers = met.select("key", "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    marks = texts.select("id", "marks")
-    alike = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2 * edits
-    pairs = (
-        members.join(marks, "id")
-        .join(askers.join(marks.toDF("other", "other_marks"), "other"), ["key", "block"])
-        .where((F.col("id") != F.col("other")) & alike)
-        .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
-        .distinct()
+    keys = entered.groupBy("key").agg(F.count("*").alias("n"), F.max_by("id", F.struct("count", "id")).alias("hub"))
+    met = asked.join(keys, "key").where("n > 1 or hub <> other").select(F.col("other").alias("id"), "key", "hub", "n").checkpoint()
+    crowds = met.where("n > 1").groupBy("key").agg(F.first("hub").alias("hub"), F.first("n").alias("n"))
+    members = entered.select("id", "key").join(crowds, "key").select("id", "key", "hub", "n").checkpoint()
+    both = met.select("id", "hub").union(members.select("id", "hub")).distinct()
+    texts = texts_of(lines, both.select("id").union(both.select("hub")).distinct().checkpoint())
+    texts = texts.select("id", letter_marks(F.col("line")).alias("marks"), F.split("line", "").alias("signs")).checkpoint()
+    spokes = _verified(both.where("id <> hub").withColumnRenamed("hub", "other"), texts, edits).checkpoint()
+    tied = spokes.select("id", F.col("other").alias("hub"), F.lit(True).alias("near"))
+
+    def apart(rows: DataFrame) -> DataFrame:
+        rows = rows.where("n > 1 and id <> hub").join(tied, ["id", "hub"], "left")
+        return rows.select("id", "key", F.ceil(F.col("n") / CROWD).cast("int").alias("blocks"), F.col("near").isNotNull().alias("near"))
+
+    own = apart(members).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks").checkpoint()
+    askers = apart(met).select(F.col("id").alias("other"), "key", "near", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    askers = askers.checkpoint()
+    place = ["key", "block"]
+    pairs = own.where("not near").drop("near").join(askers.drop("near"), place).union(
+        own.where("near").drop("near").join(askers.where("not near").drop("near"), place)
     )
-    others = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
-    near = F.levenshtein("line", "other_line", edits) >= 0
-    return pairs.join(texts, "id").join(others, "other").where(near).select(F.col("id").alias("a"), F.col("other").alias("b"))
+    pairs = pairs.where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
+    return spokes.union(_verified(pairs, texts, edits)).toDF("a", "b")
 
 
 def repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
@@ -122,7 +173,7 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int = 20)
     ensure_checkpoint_dir(documents.sparkSession)
     placed = placed_lines(documents)
     classes = connected(near_lines(placed.where(F.length("line") >= least_chars).select("id", "line"), edits))
-    filled = F.when(F.trim("line") != "", F.col("id")).alias("id")
+    filled = F.when(F.col("line").rlike(r"(?U)\S"), F.col("id")).alias("id")
     short = placed.select("doc_id", "line_no", filled).checkpoint()
     named = short.join(classes, F.col("id") == F.col("node"), "left").select(
         "doc_id", "line_no", F.coalesce("component", "id").alias("class")

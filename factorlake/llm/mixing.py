@@ -74,7 +74,7 @@ def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2) -> D
     is read; empty if it is left out). Each source is read in a fixed shuffled
     order, over again when its target is larger than the source; the document where
     the target is reached counts in part. Null sources form one source, last in
-    order. Rows that are equal in every column are documents of their own. Columns
+    order. A source without words gives none, its target being 0. Rows that are equal in every column are documents of their own. Columns
     named like an added one are replaced. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
@@ -104,7 +104,8 @@ def mix_sources(documents: DataFrame, share: float = 1.5, repeats: int = 2) -> D
             ).alias("words"),
             moment(
                 F.least(
-                    F.lit(1.0), (turn * F.col("source_size") + F.col("_before") + F.col("size") / 2) / F.col("target")
+                    F.lit(1.0),
+                    F.try_divide(turn * F.col("source_size") + F.col("_before") + F.col("size") / 2, F.col("target")),
                 )
             ).alias("moment"),
         ),
