@@ -70,8 +70,30 @@ def placed_lines(documents: DataFrame) -> DataFrame:
 
 def letter_marks(line: Column) -> Column:
     """64 bits, each telling whether its letters occur an odd number of times; one edit changes two bits at most."""
-    flip = lambda marks, letter: marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(letter), F.lit(64))))
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
+    return _odd(F.transform(F.split(line, ""), lambda letter: F.ascii(letter)))
+
+
+def twin_marks(line: Column) -> Column:
+    """The same for every two letters that follow each other; one edit changes four bits at most."""
+    with_next = lambda signs: F.zip_with(signs, F.slice(signs, 2, F.size(signs)), lambda one, other: F.hash(one, other))
+    return _odd(_bound(F.split(line, ""), with_next))
+
+
+def _odd(numbers: Column) -> Column:
+    """The remainders of 64 that occur an odd number of times, as bits."""
+    flip = lambda marks, number: marks.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64))))
+    return F.aggregate(numbers, F.lit(0).cast("long"), flip)
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, not again for each element that a function in ``use`` visits."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def alike(edits: int) -> Column:
+    """Whether the marks of two lines, ``marks`` and ``other_marks``, allow them to be within ``edits`` edits."""
+    differ = lambda name: F.bit_count(F.col(f"marks.{name}").bitwiseXOR(F.col(f"other_marks.{name}")))
+    return (differ("letters") <= 2 * edits) & (differ("twins") <= 4 * edits)
 
 
 def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -117,13 +139,11 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """The ``(id, other)`` pairs whose lines are near; their letters tell most others apart before a text is fetched."""
-    marks, others = texts.select("id", "marks"), texts.select(F.col("id").alias("other"), F.col("marks").alias("other_marks"))
-    alike = F.bit_count(F.col("marks").bitwiseXOR(F.col("other_marks"))) <= 2 * edits
-    likely = pairs.join(marks, "id").join(others, "other").where(alike).select("id", "other").distinct()
-    signs = texts.select("id", "signs")
-    met = likely.join(signs, "id").join(signs.toDF("other", "other_signs"), "other")
-    return met.where(within_edits(F.col("signs"), F.col("other_signs"), edits)).select("id", "other")
+    """The ``(id, other)`` pairs whose lines are near."""
+    lines = texts.select("id", "line")
+    both = F.struct(F.split("line", "").alias("one"), F.split("other_line", "").alias("other"))
+    near = _bound(both, lambda pair: within_edits(pair["one"], pair["other"], edits))
+    return pairs.distinct().join(lines, "id").join(lines.toDF("other", "other_line"), "other").where(near).select("id", "other")
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -141,22 +161,28 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     members = entered.select("id", "key").join(crowds, "key").select("id", "key", "hub", "n").checkpoint()
     both = met.select("id", "hub").union(members.select("id", "hub")).distinct()
     texts = texts_of(lines, both.select("id").union(both.select("hub")).distinct().checkpoint())
-    texts = texts.select("id", letter_marks(F.col("line")).alias("marks"), F.split("line", "").alias("signs")).checkpoint()
-    spokes = _verified(both.where("id <> hub").withColumnRenamed("hub", "other"), texts, edits).checkpoint()
+    marks = F.struct(letter_marks(F.col("line")).alias("letters"), twin_marks(F.col("line")).alias("twins"))
+    texts = texts.withColumn("marks", marks).checkpoint()
+    marks = texts.select("id", "marks")
+    likely = both.where("id <> hub").join(marks, "id").join(marks.toDF("hub", "other_marks"), "hub").where(alike(edits))
+    spokes = _verified(likely.select("id", F.col("hub").alias("other")), texts, edits).checkpoint()
     tied = spokes.select("id", F.col("other").alias("hub"), F.lit(True).alias("near"))
 
     def apart(rows: DataFrame) -> DataFrame:
-        rows = rows.where("n > 1 and id <> hub").join(tied, ["id", "hub"], "left")
-        return rows.select("id", "key", F.ceil(F.col("n") / CROWD).cast("int").alias("blocks"), F.col("near").isNotNull().alias("near"))
+        rows = rows.where("n > 1 and id <> hub").join(tied, ["id", "hub"], "left").join(marks, "id")
+        return rows.select("id", "key", "marks", F.ceil(F.col("n") / CROWD).cast("int").alias("blocks"), F.col("near").isNotNull().alias("near"))
 
     own = apart(members).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("blocks").checkpoint()
-    askers = apart(met).select(F.col("id").alias("other"), "key", "near", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    askers = askers.checkpoint()
-    place = ["key", "block"]
-    pairs = own.where("not near").drop("near").join(askers.drop("near"), place).union(
-        own.where("near").drop("near").join(askers.where("not near").drop("near"), place)
-    )
-    pairs = pairs.where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
+    block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    askers = apart(met).select(F.col("id").alias("other"), "key", F.col("marks").alias("other_marks"), "near", block).checkpoint()
+
+    def met_pairs(some: str, others: str) -> DataFrame:
+        met_here = own.where(some).drop("near").join(askers.where(others).drop("near"), ["key", "block"])
+        return met_here.where(alike(edits) & (F.col("id") != F.col("other"))).select(
+            F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")
+        )
+
+    pairs = met_pairs("not near", "true").union(met_pairs("near", "not near"))
     return spokes.union(_verified(pairs, texts, edits)).toDF("a", "b")
 
 
