@@ -29,34 +29,40 @@ CROWD = 64
 ID_BUCKETS = 1 << 20
 
 
-def _segment(line: Column, length: Column, edits: int, number: int, shift: int) -> Column:
-    """Key of the segment that a line of ``length`` characters would have at ``number``, read ``shift`` further on."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    long = F.greatest(F.lit(0), number - (edits + 1 - length % (edits + 1))).cast("int")  # longer segments come last
-    wide = short + (F.lit(number) >= edits + 1 - length % (edits + 1)).cast("int")
-    start = short * number + long + 1 + shift
-    return F.xxhash64(length, F.lit(number), F.substring(line, start, wide))
+def entry_places(edits: int) -> list[tuple[int, int, int]]:
+    """``(0, number, 0)`` of the segments under which a line is entered."""
+    return [(0, number, 0) for number in range(edits + 1)]
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Keys under which a line is entered."""
-    return F.array(*[_segment(line, F.length(line), edits, number, 0) for number in range(edits + 1)])
-
-
-def probe_keys(line: Column, edits: int) -> Column:
-    """Keys that a line looks up: segments of lines up to ``edits`` characters shorter, where they can still lie.
+def probe_places(edits: int) -> list[tuple[int, int, int]]:
+    """``(shorter, number, shift)`` of what a line looks up: segments of lines so much shorter, read so much further on.
 
     Of the edits, at most ``number`` can lie before a segment and the rest behind it,
     or an earlier segment would match as well.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        for number in range(edits + 1):
-            for shift in range(-number, number + 1):
-                # lines of one length look each other up, so one direction of a shift will do
-                if abs(shift - shorter) <= edits - number and (shorter or shift >= 0):
-                    keys.append(_segment(line, F.length(line) - shorter, edits, number, shift))
-    return F.array(*keys)
+    return [
+        (shorter, number, shift)
+        for shorter in range(edits + 1)
+        for number in range(edits + 1)
+        for shift in range(-number, number + 1)
+        # lines of one length look each other up, so one direction of a shift will do
+        if abs(shift - shorter) <= edits - number and (shorter or shift >= 0)
+    ]
+
+
+def segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """``(id, key)``: each line's segments at the given places, as the keys under which lines meet.
+
+    The places are rows before a key is worked out, which keeps the generated code small enough to be compiled.
+    """
+    each = F.explode(F.array(*[F.struct(*map(F.lit, place)) for place in places])).alias("place")
+    placed = lines.select("id", "line", F.length("line").alias("size"), each)
+    shorter, number, shift = (F.col(f"place.col{nth}") for nth in (1, 2, 3))
+    size = F.col("size") - shorter
+    short = F.floor(size / (edits + 1)).cast("int")
+    late = number - (edits + 1 - size % (edits + 1))  # the last segments are one longer, if the length does not divide
+    start = short * number + F.greatest(F.lit(0), late) + 1 + shift
+    return placed.select("id", F.xxhash64(size, number, F.substring("line", start, short + (late >= 0).cast("int"))).alias("key"))
 
 
 def placed_lines(documents: DataFrame) -> DataFrame:
@@ -153,10 +159,10 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     that meet there are compared with the hub. After that only pairs of which one line is not
     near the hub are compared, block by block where they are many.
     """
-    entered = lines.select("id", F.explode(segment_keys(F.col("line"), edits)).alias("key")).groupBy("id", "key").count()
-    asked = lines.select(F.col("id").alias("other"), F.explode(probe_keys(F.col("line"), edits)).alias("key")).distinct()
+    entered = segment_keys(lines, entry_places(edits), edits).groupBy("id", "key").count()
+    asked = segment_keys(lines, probe_places(edits), edits).distinct()
     keys = entered.groupBy("key").agg(F.count("*").alias("n"), F.max_by("id", F.struct("count", "id")).alias("hub"))
-    met = asked.join(keys, "key").where("n > 1 or hub <> other").select(F.col("other").alias("id"), "key", "hub", "n").checkpoint()
+    met = asked.join(keys, "key").where("n > 1 or hub <> id").select("id", "key", "hub", "n").checkpoint()
     crowds = met.where("n > 1").groupBy("key").agg(F.first("hub").alias("hub"), F.first("n").alias("n"))
     members = entered.select("id", "key").join(crowds, "key").select("id", "key", "hub", "n").checkpoint()
     both = met.select("id", "hub").union(members.select("id", "hub")).distinct()
