@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import ensure_checkpoint_dir
+from ..config import ensure_checkpoint_dir, new_run_folder
 from .components import connected
 
 
@@ -51,18 +51,18 @@ def probe_places(edits: int) -> list[tuple[int, int, int]]:
 
 
 def segment_keys(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
-    """``(id, key)``: each line's segments at the given places, as the keys under which lines meet.
+    """``(id, times, key)``: each line's segments at the given places, as the keys under which lines meet.
 
     The places are rows before a key is worked out, which keeps the generated code small enough to be compiled.
     """
     each = F.explode(F.array(*[F.struct(*map(F.lit, place)) for place in places])).alias("place")
-    placed = lines.select("id", "line", F.length("line").alias("size"), each)
+    placed = lines.select("id", "times", "line", F.length("line").alias("size"), each)
     shorter, number, shift = (F.col(f"place.col{nth}") for nth in (1, 2, 3))
     size = F.col("size") - shorter
     short = F.floor(size / (edits + 1)).cast("int")
     late = number - (edits + 1 - size % (edits + 1))  # the last segments are one longer, if the length does not divide
     start = short * number + F.greatest(F.lit(0), late) + 1 + shift
-    return placed.select("id", F.xxhash64(size, number, F.substring("line", start, short + (late >= 0).cast("int"))).alias("key"))
+    return placed.select("id", "times", F.xxhash64(size, number, F.substring("line", start, short + (late >= 0).cast("int"))).alias("key"))
 
 
 def placed_lines(documents: DataFrame) -> DataFrame:
@@ -103,13 +103,13 @@ def alike(edits: int) -> Column:
 
 
 def texts_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(id, line)`` of the ``wanted`` ids, each once.
+    """``(id, line)`` of the ``wanted`` ids.
 
     A bounded table of hash buckets keeps most other lines from being shuffled.
     """
     bucket = lambda column: F.pmod(F.col(column), F.lit(ID_BUCKETS)).alias("bucket")
     likely = lines.select("*", bucket("id")).join(F.broadcast(wanted.select(bucket("id")).distinct()), "bucket", "left_semi")
-    return likely.join(wanted, "id", "left_semi").select("id", "line").distinct()
+    return likely.join(wanted, "id", "left_semi").select("id", "line")
 
 
 def within_edits(one: Column, other: Column, edits: int) -> Column:
@@ -159,9 +159,13 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     that meet there are compared with the hub. After that only pairs of which one line is not
     near the hub are compared, block by block where they are many.
     """
-    entered = segment_keys(lines, entry_places(edits), edits).groupBy("id", "key").count()
-    asked = segment_keys(lines, probe_places(edits), edits).distinct()
-    keys = entered.groupBy("key").agg(F.count("*").alias("n"), F.max_by("id", F.struct("count", "id")).alias("hub"))
+    # every text once, so that a line which many documents share is looked up once
+    folder = new_run_folder(lines.sparkSession, "lines")
+    lines.groupBy("id", "line").agg(F.count("*").alias("times")).write.parquet(folder)
+    lines = lines.sparkSession.read.parquet(folder)
+    entered = segment_keys(lines, entry_places(edits), edits)
+    asked = segment_keys(lines, probe_places(edits), edits).drop("times")
+    keys = entered.groupBy("key").agg(F.count("*").alias("n"), F.max_by("id", F.struct("times", "id")).alias("hub"))
     met = asked.join(keys, "key").where("n > 1 or hub <> id").select("id", "key", "hub", "n").checkpoint()
     crowds = met.where("n > 1").groupBy("key").agg(F.first("hub").alias("hub"), F.first("n").alias("n"))
     members = entered.select("id", "key").join(crowds, "key").select("id", "key", "hub", "n").checkpoint()
