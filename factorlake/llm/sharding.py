@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -40,43 +40,43 @@ def shard_of(key: F.Column, shards: int) -> F.Column:
     return F.pandas_udf(hashed, IntegerType())(F.xxhash64(key))
 
 
-def shard_documents(documents: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def shard_documents(
+    documents: DataFrame, shards: int, key: str = "doc_id", order: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Add ``shard``, ``grown_shard`` (with one more shard) and ``slot`` to ``documents``.
 
     Slots run from 0 without gaps in each shard. A shard is numbered in
     ``SLOT_PARTS`` parts at once: their counts need only the key column, and
     their running total says where each part begins. Rows with the same key
-    share a shard and take slots next to each other. Null keys share one shard.
+    share a shard and take slots next to each other. Null keys share one shard. ``order`` gives the slots an
+    order of their own instead: the number of a row's part, and its place there.
     Columns named like an added one are replaced; all others pass through.
     """
-    documents = documents.drop("shard", "grown_shard", "slot")
+    part, place = order or (F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(SLOT_PARTS)), F.col(key))
+    documents = documents.select("*", part.cast("int").alias("_part"), place.alias("_place")).drop("shard", "grown_shard", "slot")
     placed = documents.select(
         "*",
         shard_of(F.col(key), shards).alias("shard"),
         shard_of(F.col(key), shards + 1).alias("grown_shard"),
-        F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(SLOT_PARTS)).cast("int").alias("_part"),
     )
     counts = placed.groupBy("shard", "_part").count()
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    # at most shards * SLOT_PARTS short rows, whatever the number of documents
+    # one short row for each shard and part, whatever the number of documents
     return (
-        placed.withColumn("_rank", F.row_number().over(Window.partitionBy("shard", "_part").orderBy(key)))
+        placed.withColumn("_rank", F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_place")))
         .join(F.broadcast(starts), ["shard", "_part"])
         .withColumn("slot", F.col("_start") + F.col("_rank") - 1)
-        .drop("_part", "_start", "_rank")
+        .drop("_part", "_place", "_start", "_rank")
     )
 
 
 def shard_listing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 40 shards: size in bytes, checksum of the text, shard and slot."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return shard_documents(documents, 40).select(
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"),
-        "shard",
-        "slot",
-        "grown_shard",
     )
+    sharded = shard_documents(documents, 40)  # texts are left out, so that they are not shuffled
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -264,12 +264,13 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int = 4)
     ``component_id`` is the smallest ``doc_id`` that can be reached over
     fingerprints which differ in at most ``most_bits`` bits; a document without such
     a neighbour has its own. Texts without words share fingerprint zero and are
-    linked like any other. Documents with the same ``doc_id`` keep a row each.
+    linked like any other. Documents with the same ``doc_id`` keep a row each. Documents
+    without an id link no others; they get the group of an equal fingerprint, or none.
     Other columns are not read. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     printed = fingerprints(documents, shingle).checkpoint()
-    distinct = printed.groupBy("print").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    distinct = printed.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     plan = plan_parts(distinct, most_bits)
     if not plan:
         return printed.withColumn("component_id", F.col("doc_id"))
@@ -277,7 +278,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, most_bits: int = 4)
     named = distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "print", F.coalesce("component", "doc_id").alias("component_id")
     )
-    return printed.join(named, "print").select("doc_id", "print", "component_id")
+    return printed.join(named, "print", "left").select("doc_id", "print", "component_id")
 
 
 def near_duplicate_listing(spark: SparkSession, folder: str) -> DataFrame:

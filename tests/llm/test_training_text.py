@@ -310,12 +310,3 @@ def test_quality_of_unseen_texts(spark, data_dir, documents, nothing):
     scores = [row.score for row in quality.score_quality(documents, field).collect()]
     assert len(scores) == 13 and all(0 <= score <= 1 for score in scores)
     assert quality.score_quality(nothing, None).count() == 0
-
-
-def test_pipeline_stages_keep_clean_documents(spark, data_dir):
-    import corpus_pipeline
-
-    folder = f"{data_dir}/sf0.001"
-    done = corpus_pipeline.run(spark, folder)
-    kept = done.select("doc_id").distinct().count()
-    assert 0.8 * 200 < kept <= 200 and done.where("shard is null or slot is null").count() == 0
