@@ -63,6 +63,45 @@ def rank_stocks(enriched: DataFrame, division: str = "real") -> DataFrame:
     )
 
 
+def dividend_yield_factor(enriched: DataFrame) -> DataFrame:
+    """Stocks that pay a dividend, ranked by yield, and the rank of all five factor ranks' sum where all are valid.
+
+    The four other ranks are taken among all of the universe's stocks, as without the fifth factor.
+    """
+    by_snapshot = ["snapshot_id"]
+    ratios = value_ratios(enriched).join(enriched.select("snapshot_id", "code", "dps"), ["snapshot_id", "code"])
+    payout = positive_or_null(value_ratio("price", "dps"))
+    ranked = ratios.withColumn("_payout", payout).select(
+        "*", average_rank("_payout", by_snapshot).alias("rank_yield"), *[average_rank(fac, by_snapshot).alias(f"rank_{fac}") for fac in FACTORS]
+    )
+    total = sum((F.col(f"rank_{fac}") for fac in FACTORS), F.col("rank_yield"))
+    return ranked.where("rank_yield is not null").withColumn("_sum", total).select(
+        "snapshot_id", "code", "name", "price", "dps",
+        (F.col("dps") / F.col("price")).alias("dividend_yield"),
+        "rank_yield",
+        average_rank("_sum", by_snapshot).alias("rank_total"),
+    )
+
+
+def restatement_impact(run: DataFrame, revised: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Stocks whose total rank is another with the figures that the run itself could read (``run``) than with later ones.
+
+    ``run`` also says in ``own_change`` whether a stock's own figures changed; it may move for others' changes alone.
+    """
+    keys = ["snapshot_id", "code"]
+
+    def ranks(enriched: DataFrame, name: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("snapshot_id").orderBy("rank_total", "code"))
+        return rank_stocks(enriched).select(*keys, F.col("rank_total").alias(f"{name}_rank"), (place <= n).alias(f"{name}_target"))
+
+    both = ranks(run, "run").join(ranks(revised, "revised"), keys, "full_outer")
+    return both.where("not run_rank <=> revised_rank").join(run.select(*keys, "own_change"), keys).select(
+        *keys, "run_rank", "revised_rank",
+        *[F.coalesce(c, F.lit(False)).alias(c) for c in ("run_target", "revised_target")],
+        "own_change",
+    )
+
+
 def factor_ranks(ratios: DataFrame) -> DataFrame:
     """Long form: one row per snapshot, stock and factor with a valid ratio, its rank and peers.
 

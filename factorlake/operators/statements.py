@@ -37,6 +37,9 @@ STATUS_NO_PAGE = "no_page"
 
 LABELS = {"eps": "EPS", "bps": "BPS", "cfps": "CFPS", "sps": "SPS"}
 
+# The dividend's row has no link to expand.
+DIVIDEND_LABEL = "DPS"
+
 PAGE_KEYS = ["snapshot_id", "code", "fetched_at"]
 
 # Columns that a page's table is read into.
@@ -116,7 +119,7 @@ def _page_status(layout_ok):
 
 
 def page_figures(parsed: DataFrame) -> DataFrame:
-    """Status, body row count, value column count and the four figures of parsed pages."""
+    """Status, body row count, value column count, the four figures and the dividend (``dps``) of parsed pages."""
     figure_rows = {f: _figure_row(LABELS[f]) for f in FIGURES}
     df = parsed.select("*", *[r.alias(f"_{f}_row") for f, r in figure_rows.items()])
     layout_ok = F.lit(True)
@@ -132,6 +135,8 @@ def page_figures(parsed: DataFrame) -> DataFrame:
         .alias(f)
         for f in FIGURES
     ]
+    dividend_row = F.get(F.filter("rows", lambda r: F.get(r, 0) == DIVIDEND_LABEL), 0)
+    dividend = F.when(readable, parse_metric(F.get(dividend_row, VALUE_OFFSET))).otherwise(F.lit(0)).cast("bigint")
     parsed_ok = ~F.col("status").isin("error_page", "no_table")
     return df.select(
         *[c for c in parsed.columns if c not in PAGE_COLUMNS],
@@ -139,6 +144,7 @@ def page_figures(parsed: DataFrame) -> DataFrame:
         F.when(parsed_ok, body).cast("int").alias("body_rows"),
         F.when(parsed_ok, F.size("_eps_row") - 1).cast("int").alias("value_cols"),
         *figures,
+        dividend.alias("dps"),
     ).withColumn("incomplete", flag_incomplete(*FIGURES))
 
 
@@ -252,6 +258,35 @@ def fundamentals_history(pages: DataFrame) -> DataFrame:
     )
 
 
+def universe_with_dividends(universe: DataFrame, pages: DataFrame) -> DataFrame:
+    """Universe rows with their four figures and the dividend per share, 0 where unread."""
+    keys = ["snapshot_id", "code"]
+    read = page_figures(read_statement_tables(latest_fetches(pages.join(universe.select(*keys), keys, "left_semi"))))
+    names = [*FIGURES, "dps"]
+    return universe.join(read.select(*keys, *names), keys, "left").fillna(0, names)
+
+
+def first_published(enriched: DataFrame, pages: DataFrame) -> DataFrame:
+    """``enriched`` with the figures of each stock's first page fetch in the snapshot, and whether they changed later.
+
+    Only pages that were fetched again are parsed.
+    """
+    keys = ["snapshot_id", "code"]
+    times = pages.join(enriched.select(*keys), keys, "left_semi").groupBy(*keys).agg(
+        F.min("fetched_at").alias("fetched_at"), F.max("fetched_at").alias("last")
+    )
+    first = pages.join(times.where("fetched_at < last").drop("last"), PAGE_KEYS)
+    read = page_figures(read_statement_tables(distinct_fetches(first))).select(*keys, *[F.col(f).alias(f"_{f}") for f in FIGURES])
+    changed = F.lit(False)
+    for f in FIGURES:
+        changed = changed | (F.coalesce(f"_{f}", f) != F.col(f))
+    return enriched.join(read, keys, "left").select(
+        *[c for c in enriched.columns if c not in FIGURES],
+        *[F.coalesce(f"_{f}", f).alias(f) for f in FIGURES],
+        changed.alias("own_change"),
+    )
+
+
 def page_refetch_changes(pages: DataFrame) -> DataFrame:
     """Stocks refetched within a snapshot whose figures or status changed from first to last fetch.
 

@@ -259,6 +259,19 @@ def factor_mix_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtests.factor_mix_backtest(s.ratios, s.listings, s.n)
 
 
+def dividend_yield_factor(spark: SparkSession, root: str) -> DataFrame:
+    s = Strategy(spark, root)
+    return ranking.dividend_yield_factor(statements.universe_with_dividends(s.universe, s.pages))
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Stocks whose rank owes something to figures that were published after the run."""
+    s = Strategy(spark, root)
+    revised, _ = materialize_small(s.enriched)
+    run, _ = materialize_small(statements.first_published(revised, s.pages))
+    return ranking.restatement_impact(run, revised)
+
+
 def sector_breakdown(spark: SparkSession, root: str) -> DataFrame:
     s = Strategy(spark, root)
     return ranking.sector_breakdown(s.targets, s.universe, s.inputs.listing_sectors)
@@ -416,6 +429,11 @@ def trade_capacity(spark: SparkSession, root: str) -> DataFrame:
     return orders.trade_capacity(plan, s.listings)
 
 
+def allocate_scarce_volume(spark: SparkSession, root: str) -> DataFrame:
+    s, _, plan = _every_run(spark, root)
+    return orders.allocate_scarce_volume(materialize_small(plan)[0], s.listings)
+
+
 def order_fill_report(spark: SparkSession, root: str) -> DataFrame:
     s, _, plan = _every_run(spark, root)
     return orders.order_fill_report(plan, s.inputs.execution_replies)

@@ -616,6 +616,49 @@ RANK_STOCKS = RANKED + "\nSELECT * FROM ranked"
 RANK_STOCKS_TRUNCATED = RANKED_TRUNCATED + "\nSELECT * FROM ranked"
 TOP_TARGETS = RANKED + "\nSELECT * FROM tops"
 
+DIVIDEND_YIELD_FACTOR = FUNDAMENTALS + _ratios("real") + """,
+dividends AS (
+  SELECT u.snapshot_id, u.code, u.price,
+         CASE WHEN p.status IN ('ok', 'bad_layout')
+              THEN coalesce(TRY_CAST(trunc(TRY_CAST(replace(trim(list_filter(p.body, lambda r: r[1] = 'DPS')[1][6]), ',', '')
+                                                   AS DECIMAL(38,10))) AS BIGINT), 0) ELSE 0 END AS dps
+  FROM uni u JOIN psf_s p USING (snapshot_id, code)
+),
+all_ranks AS (
+  SELECT r.snapshot_id, r.code, r.name, d.price, d.dps,
+         CASE WHEN d.price / nullif(d.dps, 0) > 0 THEN d.price / d.dps END AS payout,
+         CASE WHEN per IS NOT NULL THEN (rank() OVER (PARTITION BY snapshot_id ORDER BY per NULLS LAST)
+           + count(per) OVER (PARTITION BY snapshot_id ORDER BY per NULLS LAST)) / 2 END
+         + CASE WHEN pbr IS NOT NULL THEN (rank() OVER (PARTITION BY snapshot_id ORDER BY pbr NULLS LAST)
+           + count(pbr) OVER (PARTITION BY snapshot_id ORDER BY pbr NULLS LAST)) / 2 END
+         + CASE WHEN pcr IS NOT NULL THEN (rank() OVER (PARTITION BY snapshot_id ORDER BY pcr NULLS LAST)
+           + count(pcr) OVER (PARTITION BY snapshot_id ORDER BY pcr NULLS LAST)) / 2 END
+         + CASE WHEN psr IS NOT NULL THEN (rank() OVER (PARTITION BY snapshot_id ORDER BY psr NULLS LAST)
+           + count(psr) OVER (PARTITION BY snapshot_id ORDER BY psr NULLS LAST)) / 2 END AS four
+  FROM ratios r LEFT JOIN dividends d USING (snapshot_id, code)
+),
+payers AS (
+  SELECT *, (rank() OVER w + count(*) OVER w) / 2 AS rank_yield FROM all_ranks WHERE payout IS NOT NULL
+  WINDOW w AS (PARTITION BY snapshot_id ORDER BY payout)
+)
+SELECT snapshot_id, code, name, price, dps, dps / price AS dividend_yield, rank_yield,
+       CASE WHEN four IS NOT NULL
+            THEN (rank() OVER (PARTITION BY snapshot_id ORDER BY four + rank_yield NULLS LAST)
+                  + count(four) OVER (PARTITION BY snapshot_id ORDER BY four + rank_yield NULLS LAST)) / 2 END AS rank_total
+FROM payers"""
+
+_RANKED_WITH_FIGURES = RANKED + """
+SELECT e.snapshot_id, e.code, e.eps, e.bps, e.cfps, e.sps, r.rank_total, t.code IS NOT NULL AS target
+FROM enr e LEFT JOIN ranked r USING (snapshot_id, code) LEFT JOIN tops t USING (snapshot_id, code)"""
+
+RESTATEMENT_IMPACT = f"""
+SELECT snapshot_id, code, a.rank_total AS run_rank, b.rank_total AS revised_rank,
+       a.target AS run_target, b.target AS revised_target,
+       (a.eps, a.bps, a.cfps, a.sps) IS DISTINCT FROM (b.eps, b.bps, b.cfps, b.sps) AS own_change
+FROM ({_RANKED_WITH_FIGURES.replace('arg_max(html, fetched_at)', 'arg_min(html, fetched_at)')}) a
+JOIN ({_RANKED_WITH_FIGURES}) b USING (snapshot_id, code)
+WHERE a.rank_total IS DISTINCT FROM b.rank_total"""
+
 FACTOR_RANKS = RANKED + """
 SELECT snapshot_id, code, 'per' AS factor, per AS ratio, rank_per AS rank,
        count(*) OVER (PARTITION BY snapshot_id) AS valid FROM ratios JOIN r_per USING (snapshot_id, code)
@@ -907,6 +950,28 @@ SELECT w.*, d.volume, CASE WHEN d.volume > 0 THEN order_qty / d.volume END AS vo
        CASE WHEN d.volume > 0 THEN (order_qty * 10 + d.volume - 1) // d.volume END AS days
 FROM wanted w LEFT JOIN dl d USING (snapshot_id, code)"""
 
+ALLOCATE_SCARCE_VOLUME = PLANNED + """,
+wanted AS (
+  SELECT snapshot_id, account_id, code, CASE WHEN buy_qty > 0 THEN 'buy' ELSE 'sell' END AS side,
+         buy_qty + sell_qty AS order_qty
+  FROM plan WHERE buy_qty + sell_qty > 0
+),
+shares AS (
+  SELECT w.*, sum(order_qty) OVER (PARTITION BY w.snapshot_id, w.code)::HUGEINT AS total,
+         (greatest(coalesce(d.volume, 0), 0) // 10)::HUGEINT AS available
+  FROM wanted w LEFT JOIN dl d USING (snapshot_id, code)
+),
+ranked_shares AS (
+  SELECT *, available * order_qty // total AS whole,
+         available - sum(available * order_qty // total) OVER (PARTITION BY snapshot_id, code) AS spare,
+         row_number() OVER (PARTITION BY snapshot_id, code ORDER BY available * order_qty % total DESC, account_id) AS turn
+  FROM shares
+)
+SELECT snapshot_id, account_id, code, side, order_qty,
+       CASE WHEN total <= available THEN order_qty
+            ELSE whole + CASE WHEN turn <= spare THEN 1 ELSE 0 END END::BIGINT AS allowed_qty
+FROM ranked_shares"""
+
 ORDER_FILL_REPORT = PLANNED + DISTINCT_FILLS + """,
 wanted AS (
   SELECT snapshot_id, account_id, code, price, '매수' AS side, buy_qty AS planned FROM plan WHERE buy_qty > 0
@@ -1058,6 +1123,9 @@ def oracle_queries() -> dict[str, str]:
         "page_refetch_changes": PAGE_REFETCH_CHANGES,
         "fundamentals_history": FUNDAMENTALS_HISTORY,
         "sector_breakdown": SECTOR_BREAKDOWN,
+        "dividend_yield_factor": DIVIDEND_YIELD_FACTOR,
+        "restatement_impact": RESTATEMENT_IMPACT,
+        "allocate_scarce_volume": ALLOCATE_SCARCE_VOLUME,
         "realized_gains": REALIZED_GAINS,
         "trade_capacity": TRADE_CAPACITY,
         "order_fill_report": ORDER_FILL_REPORT,
