@@ -274,16 +274,16 @@ def code_exposure(holdings: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def unlisted_holdings(holdings: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per run, held codes absent from that snapshot's listing, with accounts and shares."""
-    return (
-        holdings.join(listed_codes(listings), ["snapshot_id", "code"], "left_anti")
-        .groupBy("snapshot_id", "code")
-        .agg(
-            F.max("name").alias("name"),
-            F.count("*").alias("accounts"),
-            F.sum("held_qty").cast("bigint").alias("held_qty"),
-        )
+    """Per run, held codes absent from that snapshot's listing, with accounts and shares.
+
+    Holdings are summed before they meet the listing, so a code that everyone holds is one row there.
+    """
+    held = holdings.groupBy("snapshot_id", "code").agg(
+        F.max("name").alias("name"),
+        F.count("*").alias("accounts"),
+        F.sum("held_qty").cast("bigint").alias("held_qty"),
     )
+    return held.join(listed_codes(listings), ["snapshot_id", "code"], "left_anti")
 
 
 def margin_lots(replies: DataFrame, lines: DataFrame) -> DataFrame:

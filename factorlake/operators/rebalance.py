@@ -96,12 +96,6 @@ def plan_rebalance(
     )
 
 
-def latest_run_only(df: DataFrame, listings: DataFrame) -> DataFrame:
-    """Rows of the newest listing snapshot only (a one-row scalar join, broadcast by size)."""
-    latest = listings.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return df.join(F.broadcast(latest), "snapshot_id", "left_semi")
-
-
 def exit_orders(plan: DataFrame, targets: DataFrame, target_rows: int | None = None) -> DataFrame:
     """Plan rows that sell a holding outside the targets in full.
 
@@ -215,7 +209,8 @@ def plan_execution_check(plan: DataFrame, balances: DataFrame, holdings: DataFra
         .distinct()
         .select(F.col("snapshot_id").alias("next_snapshot_id"), "account_id")
     )
-    p = plan.join(nxt, "snapshot_id").join(present, ["next_snapshot_id", "account_id"], "left_semi")
+    calendar, rows = materialize_small(nxt)  # one row a run, so the plan need not be shuffled to meet it
+    p = join_small(plan, calendar, ["snapshot_id"], small_rows=rows, salt_on="account_id").join(present, ["next_snapshot_id", "account_id"], "left_semi")
     nh = holdings.select(
         F.col("snapshot_id").alias("next_snapshot_id"), "account_id", "code",
         F.col("held_qty").alias("next_held"),

@@ -125,6 +125,7 @@ def incomplete_fundamentals(spark: SparkSession, root: str) -> DataFrame:
 
 def page_status_summary(spark: SparkSession, root: str) -> DataFrame:
     s = Strategy(spark, root)
+    s.fundamentals, _ = materialize_small(s.fundamentals)  # the rankings use them too, and pages are parsed once
     return analytics.page_status_summary(s.fundamentals, s.rankings)
 
 
