@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..config import lasting_folder
-from ..operators import accounts, analytics, backtests, orders, ranking, rebalance, statements, universe
+from ..operators import accounts, analytics, backtests, orders, ranking, rebalance, risk, statements, universe
 from ..operators.joins import materialize_small
 from ..sources.tables import Inputs, scan_snapshot as _scan_snapshot
 from ..sources.warehouse import (
@@ -260,6 +260,17 @@ def factor_mix_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtests.factor_mix_backtest(s.ratios, s.listings, s.n)
 
 
+def walk_forward_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest that chooses its factor mix anew at each snapshot, from past results alone."""
+    s = Strategy(spark, root)
+    return backtests.walk_forward_backtest(backtests.factor_mix_growth(s.ratios, s.listings, s.n))
+
+
+def factor_premia(spark: SparkSession, root: str) -> DataFrame:
+    s = Strategy(spark, root)
+    return analytics.factor_premia(s.rankings, s.ratios, s.universe, s.listings)
+
+
 def dividend_yield_factor(spark: SparkSession, root: str) -> DataFrame:
     s = Strategy(spark, root)
     return ranking.dividend_yield_factor(statements.universe_with_dividends(s.universe, s.pages))
@@ -330,6 +341,12 @@ def holdings_concentration(spark: SparkSession, root: str) -> DataFrame:
     return accounts.holdings_concentration(Strategy(spark, root).holdings)
 
 
+def portfolio_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """What every account's holdings would lose if past market periods came again."""
+    s = Strategy(spark, root)
+    return risk.portfolio_value_at_risk(s.holdings, s.replies, s.listings)
+
+
 def most_held_codes(spark: SparkSession, root: str) -> DataFrame:
     return accounts.most_held_codes(Strategy(spark, root).holdings)
 

@@ -995,7 +995,7 @@ SELECT snapshot_id, account_id, count(planned) AS orders, count(*) FILTER (qty >
        sum(slippage)::BIGINT AS slippage, sum(unplanned)::BIGINT AS unplanned_fills
 FROM per_order GROUP BY snapshot_id, account_id"""
 
-FACTOR_MIX_BACKTEST = RANKED + """,
+MIX_STEPS = RANKED + """,
 scores AS (
   SELECT r.snapshot_id, r.code, r.price, m.mix,
          CASE WHEN m.mix LIKE '%per%' THEN a.rank_per ELSE 0 END + CASE WHEN m.mix LIKE '%pbr%' THEN b.rank_pbr ELSE 0 END
@@ -1021,14 +1021,64 @@ growth AS (
   WHERE f.next_id IS NOT NULL GROUP BY ALL
 ),
 steps AS (
-  SELECT s.mix, CASE WHEN f.snapshot_id > s.start THEN coalesce(g.factor, 1) END AS factor
+  SELECT s.mix, f.snapshot_id, CASE WHEN f.snapshot_id > s.start THEN coalesce(g.factor, 1) END AS factor
   FROM (SELECT mix, min(snapshot_id) AS start FROM chosen GROUP BY mix) s
   JOIN following f ON f.snapshot_id >= s.start LEFT JOIN growth g ON g.mix = s.mix AND g.snapshot_id = f.snapshot_id
-)
+)"""
+
+FACTOR_MIX_BACKTEST = MIX_STEPS + """
 SELECT mix, count(*) AS snapshots, coalesce(product(factor), 1) AS final_value, avg(factor - 1) AS mean_return,
        min(factor - 1) AS worst_return
 FROM steps GROUP BY mix"""
 
+WALK_FORWARD_BACKTEST = MIX_STEPS + """,
+worths AS (
+  SELECT m.mix, f.snapshot_id, coalesce(product(s.factor) OVER (PARTITION BY m.mix ORDER BY f.snapshot_id), 1) AS worth
+  FROM (SELECT DISTINCT mix FROM scores) m JOIN following f ON true
+  LEFT JOIN steps s ON s.mix = m.mix AND s.snapshot_id = f.snapshot_id
+),
+ahead AS (
+  SELECT *, lead(worth) OVER (PARTITION BY mix ORDER BY snapshot_id) / nullif(worth, 0) AS growth,
+         max(worth) OVER (PARTITION BY snapshot_id) AS best,
+         max(worth) FILTER (mix = 'per+pbr+pcr+psr') OVER (PARTITION BY snapshot_id) AS fixed_value
+  FROM worths WHERE snapshot_id >= (SELECT min(snapshot_id) FROM steps)
+),
+held_mix AS (
+  SELECT * FROM ahead WHERE worth >= best * (1 - 1e-9)
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY length(mix) DESC, mix) = 1
+)
+SELECT snapshot_id, mix AS chosen, fixed_value, best AS hindsight_value,
+       coalesce(product(growth) OVER (ORDER BY snapshot_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS value
+FROM held_mix"""
+
+PORTFOLIO_VALUE_AT_RISK = "WITH " + LINES + "," + DISTINCT_LISTING + """,
+periods AS (
+  SELECT snapshot_id AS later, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS earlier
+  FROM (SELECT DISTINCT snapshot_id FROM listings) QUALIFY earlier IS NOT NULL
+),
+gains AS (
+  SELECT h.snapshot_id, h.account_id, p.later, sum(h.held_qty * h.price * (b.close_price / a.close_price - 1)) AS gain
+  FROM holdings h JOIN periods p ON p.later <= h.snapshot_id
+  JOIN dl a ON a.snapshot_id = p.earlier AND a.code = h.code AND a.close_price > 0
+  JOIN dl b ON b.snapshot_id = p.later AND b.code = h.code
+  GROUP BY ALL
+),
+losses AS (
+  SELECT h.*, p.later, 0 - coalesce(g.gain, 0) AS loss,
+         row_number() OVER (PARTITION BY h.snapshot_id, h.account_id ORDER BY loss DESC) AS place,
+         max(loss) OVER (PARTITION BY h.snapshot_id, h.account_id) AS worst,
+         count(p.later) OVER (PARTITION BY h.snapshot_id, h.account_id) AS n
+  FROM (SELECT snapshot_id, account_id, sum(held_qty * price)::BIGINT AS value FROM holdings GROUP BY ALL) h
+  LEFT JOIN periods p ON p.later <= h.snapshot_id
+  LEFT JOIN gains g ON g.snapshot_id = h.snapshot_id AND g.account_id = h.account_id AND g.later = p.later
+)
+SELECT snapshot_id, account_id, value, n AS scenarios,
+       max(loss) FILTER (n > 0 AND place = n // 20 + 1) AS value_at_risk,
+       avg(loss) FILTER (n > 0 AND place <= n // 20 + 1) AS expected_shortfall,
+       max(loss) FILTER (n > 0) AS worst_loss,
+       min(later) FILTER (loss >= worst - 1e-9 * value) AS worst_snapshot_id
+FROM losses GROUP BY snapshot_id, account_id, value, n"""
+
 STRATEGY_VS_MARKET = BACKTEST_EQUAL_WEIGHT.replace("SELECT snapshot_id, exp(", ", strategy AS (SELECT snapshot_id, exp(", 1) + """),
 held AS (
   SELECT 'universe' AS portfolio, snapshot_id, code, price, 1 AS weight FROM uni WHERE price > 0
@@ -1060,6 +1110,7 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB statement of its result."""
     return {
         "build_universe": BUILD_UNIVERSE,
+        "walk_forward_backtest": WALK_FORWARD_BACKTEST,
         "screen_parameter_sweep": SCREEN_PARAMETER_SWEEP,
         "cheapest_small_caps": CHEAPEST_SMALL_CAPS,
         "factor_rank_correlation": FACTOR_RANK_CORRELATION,
