@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from factorlake.operators.statements import extract_statement_table, fundamentals_history
+from factorlake.sources.statement_html import PAGES_AT_ONCE, extract_batches
 
 T0 = dt.datetime(2024, 1, 2, 9, 0)
 
@@ -57,6 +60,15 @@ def test_extract_statement_table_rows(spark):
     ]
 
 
+def test_a_large_batch_is_read_in_parts():
+    pages = [f"{_filler(0)}{_filler(1)}{_filler(2)}{_filler(i)}" for i in range(2 * PAGES_AT_ONCE + 1)]
+    batch = pa.RecordBatch.from_pydict({"code": list(range(len(pages))), "html": pages, "error_page": [False] * len(pages)})
+    parts = list(extract_batches(iter([batch, batch.slice(0, 0)])))
+    assert [part.num_rows for part in parts] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
+    rows = [(r["code"], r["rows"]) for part in parts for r in part.to_pylist()]
+    assert rows == [(i, [[f"filler {i}"]]) for i in range(len(pages))]
+
+
 def _history_page(header: list[str], eps: list[str]) -> str:
     """A readable page with one figure row and 22 others."""
     rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(22))
