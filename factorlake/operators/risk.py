@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import distinct_listing
-from .joins import join_small, materialize_small
+from .joins import join_small, materialize_small, repartition_evenly
 from .universe import snapshot_calendar
 
 # One scenario in this many may lose more than the value at risk.
@@ -15,6 +15,9 @@ TAIL = 20
 # Losses this close, as a share of the portfolio, count as equal.
 SAME_LOSS = 1e-9
 
+# Losses that one task keeps in memory.
+LOSSES_AT_ONCE = 1_000_000
+
 
 def price_moves(listings: DataFrame) -> DataFrame:
     """Per code, ``moves``: its return in every period between neighbouring snapshots, from the first on.
@@ -57,15 +60,16 @@ def past_periods(runs: DataFrame, listings: DataFrame) -> DataFrame:
 def portfolio_value_at_risk(holdings: DataFrame, runs: DataFrame, listings: DataFrame) -> DataFrame:
     """Per run and account, the losses its holdings would make if past market periods came again.
 
-    ``runs`` holds the ``snapshot_id`` of every run in ``holdings``. Only periods that had ended at a run
-    count for it. Holdings are shuffled once, on the account; the periods are unfolded after that, and their
-    losses are summed where they are.
+    ``runs`` holds the ``snapshot_id`` of every run in ``holdings``, once for each account or more. Only periods that
+    had ended at a run count for it. Holdings are shuffled once, on the account; the periods are unfolded after
+    that, and their losses are summed where they are, in partitions small enough to stay in memory.
     """
     periods, period_rows = materialize_small(past_periods(runs, listings))
     moves, _ = materialize_small(price_moves(listings))
     figures = moves.agg(F.sum(F.size("moves"))).first()[0] or 0
     held = holdings.select("snapshot_id", "account_id", "code", (F.col("held_qty") * F.col("price")).alias("worth"))
-    held = join_small(held.repartition("snapshot_id", "account_id"), periods, ["snapshot_id"], small_rows=period_rows)
+    held = repartition_evenly(held, ["snapshot_id", "account_id"], runs.count() * period_rows, LOSSES_AT_ONCE)
+    held = join_small(held, periods, ["snapshot_id"], small_rows=period_rows)
     held = join_small(held, moves, ["code"], "left", small_rows=figures, salt_on="account_id")
     known = F.coalesce("moves", F.array().cast("array<double>"))
     missing = F.greatest(F.col("scenarios") - F.size(known), F.lit(0)).cast("int")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from factorlake.operators import accounts, risk
 from factorlake.operators.orders import allocate_scarce_volume
 
 RUN = "202401020900"
@@ -38,3 +41,13 @@ def test_scarce_volume_is_shared_without_gathering_a_stocks_orders(spark, capsys
     }
     shared.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_replayed_losses_are_dealt_to_more_tasks_as_they_grow(spark, small, monkeypatch):
+    replies, lines, listings = [spark.read.parquet(f"{small}/{name}.parquet") for name in ("account_replies", "position_rows", "listings")]
+    monkeypatch.setattr(risk, "LOSSES_AT_ONCE", 50)
+    assert _tasks(risk.portfolio_value_at_risk(accounts.load_holdings(replies, lines), replies, listings)) > 20
